@@ -42,18 +42,20 @@ def split_random(
 ) -> DataFrame:
     """Draw a split for every row independently with the given weights.
 
-    ``rand(seed)`` is seeded per partition, so the draw may change when the input
-    is partitioned differently; persist the result if it is used twice.
+    One ``rand(seed)`` draw per row is taken into a column first, so every
+    threshold compares the same draw.  The generator is seeded per partition, so
+    the draw may change when the input is partitioned differently; persist the
+    result if it is used twice.
     """
     fr = _fractions(weights)
-    draw = F.rand(seed)
+    draw = F.col("_draw")
     cum, expr = Fraction(0), None
     for f, name in zip(fr[:-1], names):
         cum += f
         cond = draw < F.lit(float(cum))
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     label = expr.otherwise(F.lit(names[len(fr) - 1])) if expr is not None else F.lit(names[0])
-    return df.withColumn(out, label)
+    return df.withColumn("_draw", F.rand(seed)).withColumn(out, label).drop("_draw")
 
 
 def exact_split_sizes(n: int, weights=SPLIT_WEIGHTS) -> list[int]:
