@@ -32,7 +32,6 @@ from corpusmill.config import (
     WHITESPACE_CLASS,
 )
 
-_NON_SPACE_RUN = "[^" + WHITESPACE_CLASS + "]+"
 _NON_SPACE_CHAR = "[^" + WHITESPACE_CLASS + "]"
 HASH_BUCKETS = 10_000
 
@@ -78,7 +77,10 @@ def word_count(c: Column | str, whitespace: str = "space") -> Column:
     c = _col(c)
     if whitespace == "space":
         return F.when(c.isNotNull(), F.size(F.split(c, " ", -1)))
-    return F.regexp_count(c, F.lit(_NON_SPACE_RUN)).cast("int")
+    # Map every white-space character to U+0020 first: a one-character class is
+    # matched far faster than the 29-character Unicode class.
+    spaced = F.translate(c, WHITESPACE, " " * len(WHITESPACE))
+    return F.regexp_count(spaced, F.lit("[^ ]+")).cast("int")
 
 
 def estimate_tokens(

@@ -20,6 +20,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from corpusmill.config import ACCUMULATION, MICRO_BATCH, SEED, SHARD_BYTES
 from corpusmill.functions.text import char_count, seeded_hash
@@ -74,6 +75,39 @@ def range_bucket(
     return n, F.when(c.isNull(), F.lit(-1)).otherwise(_search_tree(c, bounds, 0, len(bounds)))
 
 
+def _within_bucket(tagged: DataFrame, order_cols: list[str], names: list[str]) -> DataFrame:
+    before_row = Window.partitionBy("_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    return tagged.select(
+        "*", *[F.coalesce(F.sum(f"_v_{n}").over(before_row), F.lit(0)).alias(f"_w_{n}") for n in names]
+    )
+
+
+def _bucket_totals(tagged: DataFrame, names: list[str]) -> list:
+    """Per-bucket sums, collected; the caller guarantees a bounded number of buckets."""
+    totals = tagged.groupBy("_bucket").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names]).collect()
+    return sorted(totals, key=lambda r: r["_bucket"])
+
+
+def _offsets_frame(spark, buckets_and_offsets: list[tuple], names: list[str]) -> DataFrame:
+    schema = T.StructType(
+        [T.StructField("_bucket", T.LongType(), False)]
+        + [T.StructField(f"_o_{n}", T.LongType(), False) for n in names]
+    )
+    return F.broadcast(spark.createDataFrame(buckets_and_offsets, schema))
+
+
+def _prefix_offsets(totals: list, names: list[str], coarsen=lambda b: b) -> list[tuple]:
+    """Exclusive prefix sums per (coarsened) bucket from ascending bucket totals."""
+    running = [0] * len(names)
+    seen: dict = {}
+    for row in totals:
+        key = coarsen(row["_bucket"])
+        if key not in seen:
+            seen[key] = tuple(running)
+        running = [running[i] + int(row[f"_t_{n}"] or 0) for i, n in enumerate(names)]
+    return [(key, *offsets) for key, offsets in seen.items()]
+
+
 def with_prefix_sums(
     df: DataFrame,
     order_by,
@@ -84,28 +118,32 @@ def with_prefix_sums(
 ) -> DataFrame:
     """Add, for each named value, its sum over all rows strictly before the row.
 
-    ``bucket`` must be non-decreasing along ``order_by``; by default it is a
-    quantile range of the first order column.  Ties in ``order_by`` are broken
+    ``bucket`` must be non-decreasing along ``order_by``.  By default it is a
+    quantile range of the first order column: at most ``max_buckets`` totals are
+    then collected, prefix-summed and broadcast back, so the final plan reads the
+    input once.  A caller-supplied bucket may have any number of values; its
+    totals are prefix-summed by Spark and joined back (adaptive execution
+    broadcasts them when they turn out small).  Ties in ``order_by`` are broken
     arbitrarily but consistently within one evaluation.
     """
     order_cols = _as_list(order_by)
-    if bucket is None:
-        _, bucket = range_bucket(df, order_cols[0], rows_per_bucket, max_buckets)
     names = list(values)
-    tagged = df.withColumn("_bucket", bucket)
+    bounded = bucket is None
+    if bounded:
+        _, bucket = range_bucket(df, order_cols[0], rows_per_bucket, max_buckets)
+    tagged = df.withColumn("_bucket", bucket.cast("long") if bounded else bucket)
     for name in names:
         tagged = tagged.withColumn(f"_v_{name}", values[name].cast("long"))
-    totals = tagged.groupBy("_bucket").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
-    before_bucket = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_bucket",
-        *[F.coalesce(F.sum(f"_t_{n}").over(before_bucket), F.lit(0)).alias(f"_o_{n}") for n in names],
-    )
-    before_row = Window.partitionBy("_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    within = tagged.select(
-        "*", *[F.coalesce(F.sum(f"_v_{n}").over(before_row), F.lit(0)).alias(f"_w_{n}") for n in names]
-    )
-    joined = within.join(offsets, "_bucket")
+    if bounded:
+        offsets = _offsets_frame(df.sparkSession, _prefix_offsets(_bucket_totals(tagged, names), names), names)
+    else:
+        totals = tagged.groupBy("_bucket").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
+        before_bucket = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = totals.select(
+            "_bucket",
+            *[F.coalesce(F.sum(f"_t_{n}").over(before_bucket), F.lit(0)).alias(f"_o_{n}") for n in names],
+        )
+    joined = _within_bucket(tagged, order_cols, names).join(offsets, "_bucket")
     return joined.select(*df.columns, *[(F.col(f"_o_{n}") + F.col(f"_w_{n}")).alias(n) for n in names])
 
 
@@ -165,9 +203,35 @@ def take_first_matching(df: DataFrame, predicate: Column, n: int, order_by: str
     return take_first(df.filter(predicate), n, order_by, **bucket_options)
 
 
-def _hash_bits(n: int, rows_per_bucket: int, max_buckets: int) -> int:
-    buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
-    return max(0, math.ceil(math.log2(buckets)))
+HASH_BITS = 16
+
+
+def seeded_positions(
+    df: DataFrame,
+    key: str = "seq",
+    seed: int = SEED,
+    out: str = "pos",
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> tuple[DataFrame, int]:
+    """Positions in seeded pseudo-random order, and the row count.
+
+    One job counts rows per 16-bit prefix of the seeded hash (at most 65,536
+    small rows).  Adjacent prefixes are then merged into buckets of about
+    ``rows_per_bucket`` rows, their offsets broadcast, and rows are numbered
+    within their bucket.  The hash prefixes are uniform, so buckets are balanced.
+    """
+    hashed = df.withColumn("_h", seeded_hash(key, seed))
+    fine = F.shiftright(F.col("_h"), 64 - HASH_BITS)
+    tagged = hashed.withColumn("_bucket", fine.cast("long")).withColumn(f"_v_{out}", F.lit(1).cast("long"))
+    totals = _bucket_totals(tagged, [out])
+    n = sum(int(r[f"_t_{out}"] or 0) for r in totals)
+    wanted = max(1, math.ceil(n / max(1, rows_per_bucket)))
+    shift = HASH_BITS - min(HASH_BITS, max(0, math.ceil(math.log2(wanted))))
+    offsets = _offsets_frame(df.sparkSession, _prefix_offsets(totals, [out], lambda b: b >> shift), [out])
+    coarse = tagged.withColumn("_bucket", F.shiftright(F.col("_bucket"), shift))
+    joined = _within_bucket(coarse, ["_h", key], [out]).join(offsets, "_bucket")
+    ranked = joined.select(*df.columns, (F.col(f"_o_{out}") + F.col(f"_w_{out}")).alias(out))
+    return ranked, n
 
 
 def seeded_shuffle(
@@ -176,20 +240,13 @@ def seeded_shuffle(
     seed: int = SEED,
     out: str = "pos",
     rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
     """Positions 0..n-1 in a pseudo-random order fixed by ``seed`` and ``key`` alone.
 
     Rows are ordered by a seeded 64-bit hash of the key (ties broken by the key),
-    so the permutation does not depend on partitioning or file layout.  The
-    hash's top bits already give balanced buckets, so no quantile pass is needed.
+    so the permutation does not depend on partitioning or file layout.
     """
-    n = df.count()
-    bits = _hash_bits(n, rows_per_bucket, max_buckets)
-    hashed = df.withColumn("_h", seeded_hash(key, seed))
-    bucket = F.shiftright(F.col("_h"), 64 - bits) if bits > 0 else F.lit(0)
-    ranked = with_prefix_sums(hashed, ["_h", key], {out: F.lit(1)}, bucket=bucket)
-    return ranked.drop("_h")
+    return seeded_positions(df, key, seed, out, rows_per_bucket)[0]
 
 
 def assign_shards(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.config import SEED, SPLIT_NAMES, SPLIT_WEIGHTS
 from corpusmill.functions.text import split_by_key_hash, split_label
-from corpusmill.operators.order import ROWS_PER_BUCKET, MAX_BUCKETS, seeded_shuffle
+from corpusmill.operators.order import ROWS_PER_BUCKET, seeded_positions
 
 
 def _fractions(weights) -> list[Fraction]:
@@ -77,15 +77,13 @@ def split_exact(
     names=SPLIT_NAMES,
     out: str = "split",
     rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
     """Shuffle by seed and key, then cut at exact sizes; the last split takes the remainder.
 
     With weights 0.8/0.1/0.1 the cuts fall at ``floor(0.8 n)`` and
     ``floor(0.9 n)``, computed in exact rationals.
     """
-    shuffled = seeded_shuffle(df, key, seed, "_pos", rows_per_bucket, max_buckets)
-    n = df.count()
+    shuffled, n = seeded_positions(df, key, seed, "_pos", rows_per_bucket)
     sizes = exact_split_sizes(n, weights)
     cuts, running = [], 0
     for s in sizes[:-1]:

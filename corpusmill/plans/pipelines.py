@@ -39,6 +39,7 @@ from corpusmill.operators.dedup import dedup_keep_first
 from corpusmill.operators.order import take_first, take_first_matching
 from corpusmill.operators.split import split_by_key, split_exact, split_random
 from corpusmill.operators import stats as st
+from corpusmill.session import checkpointed
 from corpusmill.sources.sinks import manifest_totals, write_ordered_jsonl, write_splits, write_stats
 
 
@@ -88,7 +89,7 @@ def preprocess(
     elif method == "random":
         out = split_random(kept, profile.seed, profile.weights)
     elif method == "exact":
-        out = split_exact(kept, order_cols[0], profile.seed, profile.weights)
+        out = split_exact(checkpointed(kept), order_cols[0], profile.seed, profile.weights)
     else:
         raise ValueError(f"unknown split method {method!r}")
     columns = [*(order_cols if keep_order else []), *profile.columns, "split"]

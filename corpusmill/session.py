@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -36,3 +36,14 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder under :func:`work_root`."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used before a result is read by several jobs: later jobs read the files
+    instead of recomputing the shuffles behind ``df``, and the files outlive any
+    executor.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

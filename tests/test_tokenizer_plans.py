@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
 from corpusmill.config import CLUSTER
 from corpusmill.functions.text import estimate_tokens, is_blank
-from corpusmill.operators import stats as st
 from corpusmill.operators import tokenizer as tk
 from corpusmill.plans import jobs
 from corpusmill.plans import pipelines as pl
@@ -94,7 +96,11 @@ def test_eda_report_tables(spark):
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_cleaning_plan_stays_in_the_jvm_and_prunes_columns(spark):
