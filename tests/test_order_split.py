@@ -17,7 +17,9 @@ SMALL_BUCKETS = {"rows_per_bucket": 40, "max_buckets": 64}
 
 @pytest.fixture(scope="module")
 def posts(spark):
-    return read_posts(spark, data_set("sf0.01")).select("seq", "id", "text").cache()
+    cached = read_posts(spark, data_set("sf0.01")).select("seq", "id", "text").cache()
+    yield cached
+    cached.unpersist()
 
 
 def test_positions_are_gap_free_with_many_buckets(posts):
@@ -108,6 +110,7 @@ def test_split_leakage_matches_brute_force(posts):
     assert got == expected
     by_key = sp.split_by_key(posts.select("id"), "id")
     assert sp.split_leakage(by_key, "id").count() == 0
+    split.unpersist()
 
 
 def test_assign_shards_small_case(spark):

@@ -20,7 +20,9 @@ from tests.conftest import data_set
 
 @pytest.fixture(scope="module")
 def posts(spark):
-    return read_posts(spark, data_set("sf0.01")).cache()
+    cached = read_posts(spark, data_set("sf0.01")).cache()
+    yield cached
+    cached.unpersist()
 
 
 def test_sharded_export_round_trip(spark, posts, scratch):
