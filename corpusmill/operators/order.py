@@ -115,6 +115,7 @@ def with_prefix_sums(
     bucket: Column | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
+    ordered_partitions: bool = False,
 ) -> DataFrame:
     """Add, for each named value, its sum over all rows strictly before the row.
 
@@ -125,6 +126,10 @@ def with_prefix_sums(
     totals are prefix-summed by Spark and joined back (adaptive execution
     broadcasts them when they turn out small).  Ties in ``order_by`` are broken
     arbitrarily but consistently within one evaluation.
+
+    With ``ordered_partitions`` (default buckets only) the rows are
+    range-partitioned by bucket, so partition numbers follow the order and a
+    writer fed from this frame emits files whose names sort in order.
     """
     order_cols = _as_list(order_by)
     names = list(values)
@@ -135,7 +140,10 @@ def with_prefix_sums(
     for name in names:
         tagged = tagged.withColumn(f"_v_{name}", values[name].cast("long"))
     if bounded:
-        offsets = _offsets_frame(df.sparkSession, _prefix_offsets(_bucket_totals(tagged, names), names), names)
+        totals = _bucket_totals(tagged, names)
+        offsets = _offsets_frame(df.sparkSession, _prefix_offsets(totals, names), names)
+        if ordered_partitions:
+            tagged = tagged.repartitionByRange(max(1, len(totals)), "_bucket")
     else:
         totals = tagged.groupBy("_bucket").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
         before_bucket = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -267,7 +275,7 @@ def assign_shards(
     """
     size_col = F.col(size) if isinstance(size, str) else size
     with_before = with_prefix_sums(df, order_by, {"_before": size_col}, **bucket_options)
-    return with_before.withColumn(out, F.floor(F.col("_before") / F.lit(target_bytes)).cast("int")).drop("_before")
+    return with_before.withColumn(out, F.expr(f"_before div {int(target_bytes)}").cast("int")).drop("_before")
 
 
 def assign_batches(

@@ -55,14 +55,19 @@ def export_shards(
     """Export records as JSON Lines shards of about ``target_bytes``, in order, all or nothing.
 
     Returns the shard assignment (``order_by``, ``shard`` and the fields) and a
-    report of the records and bytes found on storage after the commit.  Each shard is written by one task
-    to ``<path>/shard=<n>/``, its lines sorted by ``order_by``; a shard is at most
-    the target plus one record, so no task holds more than that.
+    report of the records and bytes found on storage after the commit.
+
+    The records cross the network once: they are range-partitioned by contiguous
+    buckets of ``order_by``, numbered by running size inside each bucket, and
+    written from there to ``<path>/shard=<n>/``, each task writing its lines in
+    order.  A shard that straddles two buckets is held by two files whose names
+    sort in order, so reading a shard's files by name and their lines in turn
+    gives the records in order.
     """
     lines = df.select(order_by, *fields).withColumn("_line", json_line(*fields))
     lines = lines.withColumn("_bytes", line_bytes("_line"))
-    assigned = assign_shards(lines, order_by, "_bytes", target_bytes, **bucket_options)
-    out = assigned.repartition(F.col("shard")).sortWithinPartitions("shard", order_by)
+    assigned = assign_shards(lines, order_by, "_bytes", target_bytes, ordered_partitions=True, **bucket_options)
+    out = assigned.sortWithinPartitions("shard", order_by)
     out.select("shard", "_line").write.mode("errorifexists").partitionBy("shard").text(path)
     report = manifest_totals(df.sparkSession, path)
     return assigned.select(order_by, "shard", *fields), report

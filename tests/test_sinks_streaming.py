@@ -33,10 +33,10 @@ def test_sharded_export_round_trip(spark, posts, scratch):
     assert os.path.exists(f"{out}/_SUCCESS")
     records = []
     for d in shard_dirs:
-        files = sorted(glob.glob(f"{d}/part-*"))
-        assert len(files) == 1
-        with open(files[0], encoding="utf-8") as f:
-            lines = f.read().split("\n")[:-1]
+        lines = []
+        for name in sorted(glob.glob(f"{d}/part-*")):
+            with open(name, encoding="utf-8") as f:
+                lines += f.read().split("\n")[:-1]
         assert sum(len(l.encode()) + 1 for l in lines) < 200_000 + len(lines[-1].encode()) + 1
         records += [json.loads(l) for l in lines]
     expected = [(r["id"], r["text"], r["created"]) for r in posts.orderBy("seq").collect()]
