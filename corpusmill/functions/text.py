@@ -102,9 +102,14 @@ def estimate_tokens(
 
 
 def in_token_range(tokens: Column | str, lo: int = MIN_TOKENS, hi: int = MAX_TOKENS) -> Column:
-    """``lo <= tokens <= hi``, both ends inclusive; null is never in range."""
+    """``lo <= tokens <= hi``, both ends inclusive; null input gives null (not kept).
+
+    Written as ``|2 t - (lo + hi)| <= hi - lo`` so that ``tokens`` appears once:
+    when the optimizer inlines the estimate into a filter it is computed once,
+    not once per bound.
+    """
     tokens = _col(tokens)
-    return tokens.isNotNull() & tokens.between(lo, hi)
+    return F.abs(tokens.cast("long") * F.lit(2) - F.lit(lo + hi)) <= F.lit(hi - lo)
 
 
 def clip_tokens(tokens: Column | str, lo: int = MIN_TOKENS, hi: int = MAX_TOKENS) -> Column:

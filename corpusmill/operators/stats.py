@@ -356,7 +356,7 @@ def estimate_profile_diff(df: DataFrame, text: str = "text", order_by: str = "se
             order_by,
             "cluster_tokens",
             "local_tokens",
-            in_token_range("cluster_tokens", lo, hi).alias("kept_cluster"),
-            in_token_range("local_tokens", lo, hi).alias("kept_local"),
+            F.coalesce(in_token_range("cluster_tokens", lo, hi), F.lit(False)).alias("kept_cluster"),
+            F.coalesce(in_token_range("local_tokens", lo, hi), F.lit(False)).alias("kept_local"),
         )
     )

@@ -53,9 +53,14 @@ def clean(df: DataFrame, profile: Profile = CLUSTER, key: str = "id", text: str
     reruns agree.
     """
     non_blank = df.filter(~is_blank(text, profile.whitespace))
-    first = dedup_keep_first(non_blank, key, order_by)
-    trimmed = first.withColumn(text, normalize_text(text, profile.whitespace))
-    return trimmed.withColumn("total_tokens", estimate_tokens(text, profile.whitespace, profile.factor, normalize=False))
+    trimmed = non_blank.withColumn(text, normalize_text(text, profile.whitespace))
+    estimated = trimmed.withColumn(
+        "total_tokens", estimate_tokens(text, profile.whitespace, profile.factor, normalize=False)
+    )
+    # Trimming and the estimate are computed once per row before the shuffle and
+    # travel with the row, so the length filter after the dedup reads a column
+    # instead of re-splitting the text.
+    return dedup_keep_first(estimated, key, order_by)
 
 
 def _order_list(order_by) -> list[str]:
