@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -174,21 +175,25 @@ def nth_smallest(
 
     Bucket counts locate the range holding the n-th value; only that bucket's
     values are then ordered, so no task ever sorts more than about
-    ``rows_per_bucket`` values.
+    ``rows_per_bucket`` values.  The single column is persisted for the three
+    small jobs, so a costly filter in ``df`` is evaluated once.
     """
-    values = df.select(col).filter(F.col(col).isNotNull())
-    total, bucket = range_bucket(values, col, rows_per_bucket, max_buckets)
-    if n <= 0 or total < n:
+    values = df.select(col).filter(F.col(col).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total, bucket = range_bucket(values, col, rows_per_bucket, max_buckets)
+        if n <= 0 or total < n:
+            return None
+        counts = values.groupBy(bucket.alias("b")).count().orderBy("b").collect()
+        running = 0
+        for row in counts:
+            if running + row["count"] >= n:
+                k = n - running
+                inside = values.filter(bucket == F.lit(row["b"]))
+                return inside.orderBy(col).limit(k).agg(F.max(col)).first()[0]
+            running += row["count"]
         return None
-    counts = values.groupBy(bucket.alias("b")).count().orderBy("b").collect()
-    running = 0
-    for row in counts:
-        if running + row["count"] >= n:
-            k = n - running
-            inside = values.filter(bucket == F.lit(row["b"]))
-            return inside.orderBy(col).limit(k).agg(F.max(col)).first()[0]
-        running += row["count"]
-    return None
+    finally:
+        values.unpersist()
 
 
 def take_first(df: DataFrame, n: int, order_by: str = "seq", **bucket_options) -> DataFrame:

@@ -116,12 +116,17 @@ def run_preprocess(
     text: str = "text",
     order_by="seq",
     split: str | None = None,
+    stats_layout: str | None = None,
 ) -> dict:
     """Run the cleaning and write ``<out_root>/data/split=<name>/`` and ``<out_root>/stats/``.
 
     Stage counts 01 to 04 come from the per-id summary (exact and deterministic,
     whatever tasks are retried); 05 to 07 are counted on the records as stored, so
     the statistics always match the files, even for a random split.
+
+    ``stats_layout="long"`` writes seven (metric, value) rows; ``"wide"`` one
+    object with stage counts, split sizes and token statistics.  The default is
+    long for an exact mean and wide for a floored one, as the two runs report.
     """
     spark = df.sparkSession
     result = preprocess(df, profile, key, text, order_by, split)
@@ -132,7 +137,18 @@ def run_preprocess(
     wide = funnel_wide(df, profile, key, text, order_by).first()
     values = [int(wide["raw"]), int(wide["non_blank"]), int(wide["deduplicated"]), int(wide["kept"])]
     values += [per_split.get(name, 0) for name in SPLIT_NAMES]
-    stats = spark.createDataFrame(list(zip(FUNNEL_METRICS, values)), "metric string, value bigint")
+    layout = stats_layout or ("long" if profile.mean == "exact" else "wide")
+    if layout == "long":
+        stats = spark.createDataFrame(list(zip(FUNNEL_METRICS, values)), "metric string, value bigint")
+    else:
+        source = take_first(df, profile.limit, _order_list(order_by)[0]) if profile.limit is not None else df
+        token_stats = st.token_stats(st.key_summary(source, profile, key, text, order_by), "floor").first()
+        stats = spark.createDataFrame(
+            [(*values, token_stats["mean_tokens"], token_stats["min_tokens"], token_stats["max_tokens"])],
+            "total_raw bigint, after_null_removal bigint, after_deduplication bigint, after_token_filter bigint, "
+            "train_samples bigint, val_samples bigint, test_samples bigint, mean_tokens bigint, min_tokens int, "
+            "max_tokens int",
+        )
     write_stats(stats, f"{out_root}/stats")
     return {"data": data_path, "stats": f"{out_root}/stats", "funnel": dict(zip(FUNNEL_METRICS, values))}
 

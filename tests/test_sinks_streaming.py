@@ -154,3 +154,40 @@ def test_stream_clean_matches_batch_for_single_text_ids(spark):
     single = {r["id"] for r in texts.filter("k = 1").collect()}
     expected = {r["id"]: r["text"] for r in batch.collect() if r["id"] in single}
     assert {k: v for k, v in streamed.items() if k in single} == expected
+
+
+def test_reading_split_files_matches_the_line_table(spark, scratch):
+    from corpusmill.sources import jsonl as js
+    from corpusmill.sources.tables import read_table
+
+    table = read_table(spark, data_set("sf0.01"), "raw_lines")
+    rows = sorted(table.collect(), key=lambda r: (r["file"], r["line_no"]))
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["file"], []).append(r["line"])
+    for name, lines in by_file.items():
+        os.makedirs(os.path.dirname(f"{scratch}/corpus/{name}"), exist_ok=True)
+        with open(f"{scratch}/corpus/{name}", "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    from_files = js.read_corpus_files(spark, f"{scratch}/corpus", "train").orderBy("pos").collect()
+    from_table = js.read_corpus_split(table, "train").orderBy("pos").collect()
+    assert [r["pos"] for r in from_files] == list(range(len(from_table)))
+    assert [(r["id"], r["text"], r["created"]) for r in from_files] == [(r["id"], r["text"], r["created"]) for r in from_table]
+    assert all(r["file"].endswith(t["file"]) for r, t in zip(from_files, from_table))
+
+
+def test_local_run_writes_the_wide_statistics_object(spark, posts, scratch):
+    run = pl.run_preprocess(posts, f"{scratch}/local", LOCAL)
+    stats = spark.read.json(run["stats"]).collect()
+    assert len(stats) == 1
+    row = stats[0].asDict()
+    assert set(row) == {
+        "total_raw", "after_null_removal", "after_deduplication", "after_token_filter",
+        "train_samples", "val_samples", "test_samples", "mean_tokens", "min_tokens", "max_tokens",
+    }
+    stored = {r["split"]: r["count"] for r in spark.read.json(run["data"]).groupBy("split").count().collect()}
+    n = row["after_token_filter"]
+    assert (row["train_samples"], row["val_samples"], row["test_samples"]) == (n * 8 // 10, n * 9 // 10 - n * 8 // 10, n - n * 9 // 10)
+    assert (stored["train"], stored["val"], stored["test"]) == (row["train_samples"], row["val_samples"], row["test_samples"])
+    expected = {k: v for k, v in jobs.run_summary(spark, data_set("sf0.01")).first().asDict().items()}
+    assert row == expected
