@@ -21,6 +21,7 @@ from corpusmill.config import (
     FUNNEL_METRICS,
     LOCAL,
     SAMPLE_RECORDS,
+    SHARD_BYTES,
     SPLIT_NAMES,
     TRAINING_MAX_CHARS,
     TRAINING_MIN_CHARS,
@@ -35,12 +36,13 @@ from corpusmill.functions.text import (
     normalize_text,
     truncate_chars,
 )
+from corpusmill.operators import stats as st
+from corpusmill.operators.clean import project_records
 from corpusmill.operators.dedup import dedup_keep_first
 from corpusmill.operators.order import take_first, take_first_matching
 from corpusmill.operators.split import split_by_key, split_exact, split_random
-from corpusmill.operators import stats as st
 from corpusmill.session import checkpointed
-from corpusmill.sources.sinks import manifest_totals, write_ordered_jsonl, write_splits, write_stats
+from corpusmill.sources.sinks import export_shards, manifest_totals, write_ordered_jsonl, write_splits, write_stats
 
 
 def clean(df: DataFrame, profile: Profile = CLUSTER, key: str = "id", text: str = "text", order_by="seq") -> DataFrame:
@@ -235,3 +237,24 @@ def ingest_sample(
     first = take_first(df.select(order_by, *fields), n, order_by)
     write_ordered_jsonl(first, out, order_by, fields)
     return first, manifest_totals(df.sparkSession, out)
+
+
+def ingest(
+    df: DataFrame,
+    path: str,
+    limit: int | None = None,
+    order_by: str = "seq",
+    id_col: str = "id",
+    text_col: str = "text",
+    created_col: str = "created",
+    target_bytes: int = SHARD_BYTES,
+) -> tuple[DataFrame, dict]:
+    """Export upstream records as ``id, text, created`` JSON Lines shards, all or nothing.
+
+    Optionally keeps only the first ``limit`` records in order.  Returns the shard
+    assignment and the records, bytes and MiB read back from storage.
+    """
+    records = project_records(df, id_col, text_col, created_col, keep=(order_by,))
+    if limit is not None:
+        records = take_first(records, limit, order_by)
+    return export_shards(records, path, order_by, ("id", "text", "created"), target_bytes)

@@ -128,22 +128,38 @@ def write_quarantine(classified: DataFrame, out: str) -> dict:
     return {row["outcome"]: int(row["lines"]) for row in spark.read.json(f"{out}/counts").collect()}
 
 
-def read_corpus_files(spark: SparkSession, root: str, split: str = "train", lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """Records of one split read from JSON Lines files under ``<root>/<split>/``, in a stable, gap-free order.
+def read_corpus_files(
+    spark: SparkSession, root: str, split: str = "train", fmt: str = "json"
+) -> DataFrame:
+    """Records of one split read from shard files under ``<root>/<split>/``, in a stable, gap-free order.
 
-    Lines are ordered by file path, then by their place in the file: the reader
-    assigns each line the start offset of its file block and a per-task increasing
-    id, taken directly on the scan.  Blank lines are skipped; a line that is not a
-    JSON object gives a null record with the line in ``corrupt``.
+    Records are ordered by file path, then by their place in the file.  For JSON
+    Lines the reader gives each line the start offset of its file block and a
+    per-task increasing id, taken directly on the scan; blank lines are skipped
+    and a line that is not a JSON object gives a null record with the line in
+    ``corrupt``.  For Parquet the file's own row index is used.
     """
-    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(f"{root.rstrip('/')}/{split}")
-    ordered = lines.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("line_order"),
-        F.col("value").alias("line"),
-    )
-    records = parse_json_records(ordered, "line", ("file", "block_start", "line_order"))
+    folder = f"{root.rstrip('/')}/{split}"
+    if fmt == "parquet":
+        rows = spark.read.option("recursiveFileLookup", "true").parquet(folder)
+        records = rows.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.lit(0).cast("long").alias("block_start"),
+            F.col("_metadata.row_index").alias("line_order"),
+            *[F.col(f).cast("string").alias(f) for f in RECORD_FIELDS],
+            F.lit(None).cast("string").alias(CORRUPT),
+        )
+    elif fmt == "json":
+        lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+        ordered = lines.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("line_order"),
+            F.col("value").alias("line"),
+        )
+        records = parse_json_records(ordered, "line", ("file", "block_start", "line_order"))
+    else:
+        raise ValueError(f"unsupported format {fmt!r}")
     bucket = F.struct(F.col("file"), F.col("block_start"))
     positioned = with_position(records, ["file", "block_start", "line_order"], bucket=bucket)
     return positioned.select("pos", "file", "id", "text", "created", CORRUPT)

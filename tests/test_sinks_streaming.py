@@ -191,3 +191,23 @@ def test_local_run_writes_the_wide_statistics_object(spark, posts, scratch):
     assert (stored["train"], stored["val"], stored["test"]) == (row["train_samples"], row["val_samples"], row["test_samples"])
     expected = {k: v for k, v in jobs.run_summary(spark, data_set("sf0.01")).first().asDict().items()}
     assert row == expected
+
+
+def test_parquet_split_files_are_read_in_row_order(spark, posts, scratch):
+    from corpusmill.sources import jsonl as js
+
+    ordered = posts.orderBy("seq").select("seq", "id", "text", "created").collect()
+    half = len(ordered) // 2
+    for i, chunk in enumerate((ordered[:half], ordered[half:])):
+        spark.createDataFrame(chunk, "seq long, id string, text string, created string").coalesce(1).write.parquet(
+            f"{scratch}/corpus/train/shard-{i}"
+        )
+    got = js.read_corpus_files(spark, f"{scratch}/corpus", "train", fmt="parquet").orderBy("pos").collect()
+    assert [r["pos"] for r in got] == list(range(len(ordered)))
+    assert [(r["id"], r["text"]) for r in got] == [(r["id"], r["text"]) for r in ordered]
+
+
+def test_ingest_with_limit(spark, posts, scratch):
+    assigned, report = pl.ingest(posts, f"{scratch}/ingest", limit=100, target_bytes=50_000)
+    assert report["records"] == 100 == assigned.count()
+    assert sorted(r["seq"] for r in assigned.collect()) == sorted(r["seq"] for r in posts.orderBy("seq").limit(100).collect())
