@@ -38,12 +38,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
 
-    Used before a result is read by several jobs: later jobs read the files
-    instead of recomputing the shuffles behind ``df``, and the files outlive any
-    executor.
+    Used before a result is read by several jobs: later jobs read the table
+    instead of recomputing the shuffles behind ``df``, the lineage is cut, and the
+    files outlive any executor.  Unlike an RDD checkpoint, the rows are computed
+    once (a reliable RDD checkpoint runs its input a second time to write it).
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
