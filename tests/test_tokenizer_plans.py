@@ -124,3 +124,22 @@ def test_null_filter_reaches_the_scan(spark):
 def test_first_n_is_a_pushed_range_filter(spark):
     plan = _plan(jobs.take_first(spark, ROOT))
     assert "Window" not in plan and "TakeOrdered" not in plan
+
+
+def test_shard_export_moves_records_once(spark):
+    from corpusmill.functions.text import json_line, line_bytes
+    from corpusmill.operators.order import assign_shards
+
+    posts = read_posts(spark, ROOT).select("seq", "id", "text", "created")
+    lines = posts.withColumn("_line", json_line("id", "text", "created")).withColumn("_bytes", line_bytes("_line"))
+    assigned = assign_shards(lines, "seq", "_bytes", 100_000, ordered_partitions=True, rows_per_bucket=100)
+    plan = _plan(assigned.sortWithinPartitions("shard", "seq").select("shard", "_line"))
+    assert plan.count("Arguments: rangepartitioning(") == 1
+    assert "hashpartitioning(" not in plan
+    assert "BroadcastExchange" in plan
+
+
+def test_exact_split_numbers_rows_inside_hash_buckets(spark):
+    plan = _plan(jobs.split_exact(spark, ROOT))
+    assert "Window" in plan and "BroadcastExchange" in plan
+    assert "Arguments: SinglePartition" not in plan
