@@ -10,8 +10,10 @@ funnelling the corpus through one task:
 2. a tiny per-bucket total is prefix-summed (one row per bucket);
 3. inside each bucket a window running sum adds the rows before it.
 
-Only the bucket totals (at most ``max_buckets`` rows) are ever seen by a single
-task.  Buckets are balanced because they come from quantiles of a unique key.
+Only the bucket totals (a bounded number of small rows) are ever seen by a
+single task.  Buckets are balanced because they come from quantiles of a unique
+key; when a corpus needs more than 1,024 buckets, each quantile range is cut
+into equal-width sub-ranges.
 """
 
 from __future__ import annotations
@@ -27,7 +29,10 @@ from corpusmill.config import ACCUMULATION, MICRO_BATCH, SEED, SHARD_BYTES
 from corpusmill.functions.text import char_count, seeded_hash
 
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 1024
+BYTES_PER_BUCKET = 256 * 1024 * 1024
+COARSE_BUCKETS = 1024
+MAX_BUCKETS = 1 << 20
+MAX_ORDERED_PARTITIONS = 100_000
 QUANTILE_ACCURACY = 10_000
 
 
@@ -45,35 +50,81 @@ def _search_tree(c: Column, bounds: list, lo: int, hi: int) -> Column:
     )
 
 
+def _range_plan(
+    df: DataFrame,
+    col: str,
+    rows_per_bucket: int,
+    max_buckets: int,
+    weight: Column | None = None,
+    weight_per_bucket: int | None = None,
+) -> tuple[int, Column, int, bool]:
+    """Row count, bucket expression, bucket count and whether nulls occur.
+
+    One pass over the order column (and the optional weight) gives the row count,
+    the range and 1,023 approximate quantiles.  The number of buckets is chosen
+    so a bucket holds about ``rows_per_bucket`` rows (and about
+    ``weight_per_bucket`` of the weight).  Up to 1,024 buckets are quantile
+    ranges, found by a balanced comparison tree over literal boundaries, so the
+    expression stays inside generated code.  Beyond that each quantile range is
+    cut into equal-width sub-ranges of a numeric key.  Nulls go to bucket -1.
+    """
+    c = F.col(col)
+    probs = [i / COARSE_BUCKETS for i in range(1, COARSE_BUCKETS)]
+    aggs = [
+        F.count(F.lit(1)).alias("n"),
+        F.count(c).alias("non_null"),
+        F.min(c).alias("lo"),
+        F.max(c).alias("hi"),
+        F.percentile_approx(c, probs, QUANTILE_ACCURACY).alias("q"),
+    ]
+    if weight is not None:
+        aggs.append(F.sum(weight).alias("w"))
+    row = df.agg(*aggs).first()
+    n, non_null = int(row["n"]), int(row["non_null"])
+    has_nulls = n > non_null
+    needed = math.ceil(non_null / max(1, rows_per_bucket))
+    if weight is not None and weight_per_bucket:
+        needed = max(needed, math.ceil(int(row["w"] or 0) / weight_per_bucket))
+    needed = max(1, min(max_buckets, needed))
+
+    def nulls_first(expr: Column) -> Column:
+        return F.when(c.isNull(), F.lit(-1).cast("long")).otherwise(expr.cast("long"))
+
+    quantiles = [q for q in (row["q"] or []) if q is not None]
+    if needed == 1 or not quantiles:
+        return n, nulls_first(F.lit(0)), 1, has_nulls
+    if needed <= COARSE_BUCKETS or not isinstance(row["lo"], (int, float)):
+        step = COARSE_BUCKETS / min(needed, COARSE_BUCKETS)
+        picked = [quantiles[min(len(quantiles), int(round(j * step))) - 1] for j in range(1, min(needed, COARSE_BUCKETS))]
+        bounds = sorted(set(picked))
+        return n, nulls_first(_search_tree(c, bounds, 0, len(bounds))), len(bounds) + 1, has_nulls
+    bounds = sorted(set(quantiles))
+    per = math.ceil(needed / (len(bounds) + 1))
+    lows = [row["lo"], *bounds]
+    highs = [*bounds, row["hi"] + 1]
+    coarse = _search_tree(c, bounds, 0, len(bounds))
+    lo_c = F.element_at(F.array(*[F.lit(v) for v in lows]), coarse + 1)
+    hi_c = F.element_at(F.array(*[F.lit(v) for v in highs]), coarse + 1)
+    width = F.greatest((hi_c - lo_c).cast("double"), F.lit(1e-300))
+    sub = F.least(F.floor((c - lo_c).cast("double") / width * F.lit(per)).cast("long"), F.lit(per - 1))
+    return n, nulls_first(coarse.cast("long") * F.lit(per) + sub), (len(bounds) + 1) * per, has_nulls
+
+
 def range_bucket(
     df: DataFrame,
     col: str,
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
+    weight: Column | None = None,
+    weight_per_bucket: int | None = None,
 ) -> tuple[int, Column]:
-    """Return ``(row_count, bucket_expression)`` for contiguous ranges of ``col``.
+    """``(row_count, bucket_expression)`` for contiguous, balanced ranges of ``col``.
 
-    One pass over ``col`` alone gives the row count and ``max_buckets - 1``
-    approximate quantiles; the bucket count is then chosen so that a bucket holds
-    about ``rows_per_bucket`` rows.  The boundaries become literals in a balanced
-    comparison tree, so the expression stays inside generated code.  Null values
-    go to bucket -1, before every other bucket.
+    The bucket expression is non-decreasing in ``col`` and built from literals
+    only, so it gives the same bucket for a row however the input is partitioned.
     """
-    probs = [i / max_buckets for i in range(1, max_buckets)]
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col(col), probs, QUANTILE_ACCURACY).alias("q"),
-    ).first()
-    n = int(row["n"])
-    buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
-    quantiles = row["q"] or []
-    if buckets == 1 or not quantiles:
-        return n, F.when(F.col(col).isNull(), F.lit(-1)).otherwise(F.lit(0))
-    step = max_buckets / buckets
-    picked = [quantiles[int(round(j * step)) - 1] for j in range(1, buckets)]
-    bounds = sorted(set(b for b in picked if b is not None))
-    c = F.col(col)
-    return n, F.when(c.isNull(), F.lit(-1)).otherwise(_search_tree(c, bounds, 0, len(bounds)))
+    n, expr, _, _ = _range_plan(df, col, rows_per_bucket, max_buckets, weight, weight_per_bucket)
+    return n, expr
 
 
 def _within_bucket(tagged: DataFrame, order_cols: list[str], names: list[str]) -> DataFrame:
@@ -117,34 +168,45 @@ def with_prefix_sums(
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
     ordered_partitions: bool = False,
+    bucket_weight: Column | None = None,
+    weight_per_bucket: int | None = None,
 ) -> DataFrame:
     """Add, for each named value, its sum over all rows strictly before the row.
 
     ``bucket`` must be non-decreasing along ``order_by``.  By default it is a
-    quantile range of the first order column: at most ``max_buckets`` totals are
-    then collected, prefix-summed and broadcast back, so the final plan reads the
-    input once.  A caller-supplied bucket may have any number of values; its
-    totals are prefix-summed by Spark and joined back (adaptive execution
-    broadcasts them when they turn out small).  Ties in ``order_by`` are broken
-    arbitrarily but consistently within one evaluation.
+    range of the first order column (see :func:`range_bucket`): the bucket totals
+    (at most ``max_buckets`` rows) are collected, prefix-summed and broadcast
+    back, so the final plan reads the input once.  A caller-supplied bucket may
+    have any number of values; its totals are prefix-summed by Spark and joined
+    back (adaptive execution broadcasts them when they turn out small).  Ties in
+    ``order_by`` are broken arbitrarily but consistently within one evaluation.
 
     With ``ordered_partitions`` (default buckets only) the rows are
     range-partitioned by bucket, so partition numbers follow the order and a
     writer fed from this frame emits files whose names sort in order.
+    ``bucket_weight`` sizes buckets by a per-row weight (bytes of payload, say)
+    as well as by rows.
     """
     order_cols = _as_list(order_by)
     names = list(values)
     bounded = bucket is None
+    single = False
     if bounded:
-        _, bucket = range_bucket(df, order_cols[0], rows_per_bucket, max_buckets)
-    tagged = df.withColumn("_bucket", bucket.cast("long") if bounded else bucket)
+        _, bucket, n_buckets, has_nulls = _range_plan(
+            df, order_cols[0], rows_per_bucket, max_buckets, bucket_weight, weight_per_bucket
+        )
+        single = n_buckets == 1 and not has_nulls
+    tagged = df.withColumn("_bucket", bucket)
     for name in names:
         tagged = tagged.withColumn(f"_v_{name}", values[name].cast("long"))
+    if single:
+        within = _within_bucket(tagged, order_cols, names)
+        return within.select(*df.columns, *[F.col(f"_w_{n}").alias(n) for n in names])
     if bounded:
         totals = _bucket_totals(tagged, names)
         offsets = _offsets_frame(df.sparkSession, _prefix_offsets(totals, names), names)
         if ordered_partitions:
-            tagged = tagged.repartitionByRange(max(1, len(totals)), "_bucket")
+            tagged = tagged.repartitionByRange(max(1, min(len(totals), MAX_ORDERED_PARTITIONS)), "_bucket")
     else:
         totals = tagged.groupBy("_bucket").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
         before_bucket = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from corpusmill.config import SHARD_BYTES
 from corpusmill.functions.text import json_line, line_bytes
-from corpusmill.operators.order import assign_shards
+from corpusmill.operators.order import BYTES_PER_BUCKET, assign_shards
 
 MIB = 1024 * 1024
 
@@ -66,7 +66,8 @@ def export_shards(
     """
     lines = df.select(order_by, *fields).withColumn("_line", json_line(*fields))
     lines = lines.withColumn("_bytes", line_bytes("_line"))
-    assigned = assign_shards(lines, order_by, "_bytes", target_bytes, ordered_partitions=True, **bucket_options)
+    options = {"bucket_weight": F.col("_bytes"), "weight_per_bucket": BYTES_PER_BUCKET, **bucket_options}
+    assigned = assign_shards(lines, order_by, "_bytes", target_bytes, ordered_partitions=True, **options)
     out = assigned.sortWithinPartitions("shard", order_by)
     out.select("shard", "_line").write.mode("errorifexists").partitionBy("shard").text(path)
     report = manifest_totals(df.sparkSession, path)

@@ -142,3 +142,21 @@ def test_assign_batches_steps(spark):
     steps = od.training_steps(od.assign_batches(df).withColumn("text", F.lit("ab")))
     got = sorted((r["step"], r["rows"], r["chars"]) for r in steps.collect())
     assert got == [(0, 16, 32), (1, 16, 32), (2, 1, 2)]
+
+
+def test_positions_with_sub_ranges_beyond_the_quantile_buckets(spark):
+    # made-up arrival numbers with gaps and a dense cluster, to exercise uneven ranges
+    seqs = [i * 7 for i in range(3000)] + [50_000 + i for i in range(3000)] + [10**12 + i * 1000 for i in range(500)]
+    df = spark.createDataFrame([(s,) for s in seqs], "seq long").repartition(6)
+    n, bucket = od.range_bucket(df, "seq", rows_per_bucket=2)
+    assert n == len(seqs)
+    assert df.select(bucket.alias("b")).distinct().count() > 1024
+    got = {r["seq"]: r["pos"] for r in od.with_position(df, "seq", rows_per_bucket=2).collect()}
+    assert [got[s] for s in sorted(seqs)] == list(range(len(seqs)))
+
+
+def test_positions_put_null_order_values_first(spark):
+    df = spark.createDataFrame([(None,), (5,), (None,), (1,), (3,)], "seq long")
+    got = sorted((r["pos"], r["seq"]) for r in od.with_position(df, "seq", rows_per_bucket=1).collect())
+    assert [p for p, _ in got] == [0, 1, 2, 3, 4]
+    assert [s for _, s in got][2:] == [1, 3, 5]
