@@ -60,23 +60,17 @@ def _range_plan(
 ) -> tuple[int, Column, int, bool]:
     """Row count, bucket expression, bucket count and whether nulls occur.
 
-    One pass over the order column (and the optional weight) gives the row count,
-    the range and 1,023 approximate quantiles.  The number of buckets is chosen
-    so a bucket holds about ``rows_per_bucket`` rows (and about
-    ``weight_per_bucket`` of the weight).  Up to 1,024 buckets are quantile
+    A first pass over the order column (and the optional weight) gives the row
+    count and range; it fixes the number of buckets so a bucket holds about
+    ``rows_per_bucket`` rows (and about ``weight_per_bucket`` of the weight).
+    When more than one bucket is needed, a second pass finds approximate
+    quantiles.  Up to 1,024 buckets are quantile
     ranges, found by a balanced comparison tree over literal boundaries, so the
     expression stays inside generated code.  Beyond that each quantile range is
     cut into equal-width sub-ranges of a numeric key.  Nulls go to bucket -1.
     """
     c = F.col(col)
-    probs = [i / COARSE_BUCKETS for i in range(1, COARSE_BUCKETS)]
-    aggs = [
-        F.count(F.lit(1)).alias("n"),
-        F.count(c).alias("non_null"),
-        F.min(c).alias("lo"),
-        F.max(c).alias("hi"),
-        F.percentile_approx(c, probs, QUANTILE_ACCURACY).alias("q"),
-    ]
+    aggs = [F.count(F.lit(1)).alias("n"), F.count(c).alias("non_null"), F.min(c).alias("lo"), F.max(c).alias("hi")]
     if weight is not None:
         aggs.append(F.sum(weight).alias("w"))
     row = df.agg(*aggs).first()
@@ -90,13 +84,14 @@ def _range_plan(
     def nulls_first(expr: Column) -> Column:
         return F.when(c.isNull(), F.lit(-1).cast("long")).otherwise(expr.cast("long"))
 
-    quantiles = [q for q in (row["q"] or []) if q is not None]
-    if needed == 1 or not quantiles:
+    if needed == 1:
         return n, nulls_first(F.lit(0)), 1, has_nulls
+    coarse_count = min(needed, COARSE_BUCKETS)
+    probs = [j / coarse_count for j in range(1, coarse_count)]
+    quantiles = df.agg(F.percentile_approx(c, probs, QUANTILE_ACCURACY).alias("q")).first()["q"] or []
+    quantiles = [q for q in quantiles if q is not None]
     if needed <= COARSE_BUCKETS or not isinstance(row["lo"], (int, float)):
-        step = COARSE_BUCKETS / min(needed, COARSE_BUCKETS)
-        picked = [quantiles[min(len(quantiles), int(round(j * step))) - 1] for j in range(1, min(needed, COARSE_BUCKETS))]
-        bounds = sorted(set(picked))
+        bounds = sorted(set(quantiles))
         return n, nulls_first(_search_tree(c, bounds, 0, len(bounds))), len(bounds) + 1, has_nulls
     bounds = sorted(set(quantiles))
     per = math.ceil(needed / (len(bounds) + 1))
