@@ -77,10 +77,10 @@ def word_count(c: Column | str, whitespace: str = "space") -> Column:
     c = _col(c)
     if whitespace == "space":
         return F.when(c.isNotNull(), F.size(F.split(c, " ", -1)))
-    # Map every white-space character to U+0020 first: a one-character class is
-    # matched far faster than the 29-character Unicode class.
+    # Map every white-space character to U+0020, split at single spaces (a plain
+    # character split, no regular expression) and count the non-empty pieces.
     spaced = F.translate(c, WHITESPACE, " " * len(WHITESPACE))
-    return F.regexp_count(spaced, F.lit("[^ ]+")).cast("int")
+    return F.when(c.isNotNull(), F.size(F.array_remove(F.split(spaced, " ", -1), F.lit(""))))
 
 
 def estimate_tokens(
