@@ -344,8 +344,8 @@ def assign_batches(
     df: DataFrame, pos: str = "pos", batch: int = MICRO_BATCH, accumulation: int = ACCUMULATION
 ) -> DataFrame:
     """Label positioned rows with micro-batch and optimizer step."""
-    return df.withColumn("micro_batch", F.floor(F.col(pos) / F.lit(batch)).cast("long")).withColumn(
-        "step", F.floor(F.col(pos) / F.lit(batch * accumulation)).cast("long")
+    return df.withColumn("micro_batch", F.expr(f"`{pos}` div {int(batch)}").cast("long")).withColumn(
+        "step", F.expr(f"`{pos}` div {int(batch * accumulation)}").cast("long")
     )
 
 
