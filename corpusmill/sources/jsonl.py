@@ -70,16 +70,19 @@ def line_problem(line: str = "line") -> Column:
 
     ``malformed``: not a JSON object; ``missing_text``: no ``text`` key, or a text
     that is JSON null or not a string; ``blank_text``: empty or white-space text.
+    The line is parsed once, with ``text`` read as a variant so that its JSON
+    type can be told apart from its value.
     """
-    record = F.from_json(F.col(line), _schema_with_corrupt(RECORD_SCHEMA), _options())
-    typed = F.from_json(F.col(line), "text variant")
+    schema = "id string, text variant, created string, corrupt string"
+    record = F.from_json(F.col(line), schema, _options())
     malformed = record.isNull() | record[CORRUPT].isNotNull()
-    text_kind = F.schema_of_variant(typed["text"])
-    missing = typed["text"].isNull() | text_kind.isNull() | (text_kind != F.lit("STRING"))
+    text_kind = F.schema_of_variant(record["text"])
+    missing = record["text"].isNull() | text_kind.isNull() | (text_kind != F.lit("STRING"))
+    text = F.try_variant_get(record["text"], "$", "string")
     return (
         F.when(malformed, F.lit("malformed"))
         .when(missing, F.lit("missing_text"))
-        .when(is_blank(record["text"], "unicode"), F.lit("blank_text"))
+        .when(is_blank(text, "unicode"), F.lit("blank_text"))
     )
 
 

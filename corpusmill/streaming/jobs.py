@@ -1,6 +1,6 @@
 """Structured Streaming jobs over posts arriving as files.
 
-Each job reads new Parquet files in bounded increments (``maxFilesPerTrigger``),
+Each job reads new Parquet files in bounded increments (``maxBytesPerTrigger``),
 keeps its progress in a checkpoint folder and writes through an exactly-once
 sink, so a stop and restart at any point neither loses nor repeats output.
 ``availableNow`` drains what has arrived and stops; the same code runs as a
@@ -61,15 +61,23 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def posts_stream(
-    spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int = 1
+    spark: SparkSession,
+    folder: str,
+    glob: str = "*.parquet",
+    max_bytes_per_trigger: int = 1 << 30,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Posts files arriving in ``folder`` as a stream with the explicit posts schema."""
-    return (
-        spark.readStream.schema(POSTS_SCHEMA)
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+    """Posts files arriving in ``folder`` as a stream with the explicit posts schema.
+
+    Each increment takes new files up to about ``max_bytes_per_trigger`` bytes
+    (at least one file), or ``max_files_per_trigger`` files when that is given.
+    """
+    reader = spark.readStream.schema(POSTS_SCHEMA).option("pathGlobFilter", glob)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
+    return reader.parquet(folder)
 
 
 def _run(writer, available_now: bool = True, stop_after_batches: int | None = None):

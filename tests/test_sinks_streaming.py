@@ -103,9 +103,9 @@ def test_stream_ingest_survives_restart(spark, posts, scratch):
     src = f"{scratch}/src"
     _posts_folder(spark, posts, src, 4)
     out, ck = f"{scratch}/out", f"{scratch}/ck"
-    first = sj.ingest_stream(sj.posts_stream(spark, src, "posts-*.parquet"), out, ck, stop_after_batches=2)
+    first = sj.ingest_stream(sj.posts_stream(spark, src, "posts-*.parquet", max_files_per_trigger=1), out, ck, stop_after_batches=2)
     assert first and first[-1]["running"] < posts.count()
-    second = sj.ingest_stream(sj.posts_stream(spark, src, "posts-*.parquet"), out, ck)
+    second = sj.ingest_stream(sj.posts_stream(spark, src, "posts-*.parquet", max_files_per_trigger=1), out, ck)
     stored = spark.read.schema(sj.RECORD_SCHEMA).json(out)
     assert stored.count() == posts.count()
     assert stored.select("seq").distinct().count() == posts.count()
@@ -125,13 +125,13 @@ def test_stream_clean_drops_ids_seen_before_a_restart(spark, scratch):
         for f in glob.glob(f"{folder}/tmp{i}/*.parquet"):
             os.rename(f, f"{folder}/posts-{i}.parquet")
     out, ck = f"{scratch}/out", f"{scratch}/ck"
-    sj.write_clean_stream(sj.clean_stream(sj.posts_stream(spark, folder, "posts-*.parquet"), LOCAL), out, ck)
+    sj.write_clean_stream(sj.clean_stream(sj.posts_stream(spark, folder, "posts-*.parquet", max_bytes_per_trigger=1), LOCAL), out, ck)
     spark.createDataFrame(batch2, "seq long, id string, text string").select(
         *[F.col(f.name) if f.name in ("seq", "id", "text") else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
     ).coalesce(1).write.parquet(f"{folder}/tmp1")
     for f in glob.glob(f"{folder}/tmp1/*.parquet"):
         os.rename(f, f"{folder}/posts-1.parquet")
-    sj.write_clean_stream(sj.clean_stream(sj.posts_stream(spark, folder, "posts-*.parquet"), LOCAL), out, ck)
+    sj.write_clean_stream(sj.clean_stream(sj.posts_stream(spark, folder, "posts-*.parquet", max_bytes_per_trigger=1), LOCAL), out, ck)
     ids = sorted(r["id"] for r in spark.read.schema(sj.CLEAN_SCHEMA).json(out).collect())
     assert ids == ["a", "b", "c"]
 
