@@ -143,3 +143,23 @@ def test_exact_split_numbers_rows_inside_hash_buckets(spark):
     plan = _plan(jobs.split_exact(spark, ROOT))
     assert "Window" in plan and "BroadcastExchange" in plan
     assert "Arguments: SinglePartition" not in plan
+
+
+PYTHON_JOBS = {"tokenize", "detokenize", "estimate_vs_tokenizer"}
+STREAM_JOBS = {"stream_ingest", "stream_clean", "stream_funnel"}
+
+
+def _job_names():
+    import inspect
+
+    return sorted(
+        name
+        for name, fn in inspect.getmembers(jobs, inspect.isfunction)
+        if fn.__module__ == jobs.__name__ and not name.startswith("_") and list(inspect.signature(fn).parameters) == ["spark", "root"]
+    )
+
+
+@pytest.mark.parametrize("name", [n for n in _job_names() if n not in PYTHON_JOBS | STREAM_JOBS])
+def test_jobs_run_without_python_on_executors(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, data_set("sf0.001")))
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "MapInArrow" not in plan
