@@ -13,7 +13,7 @@ and the seven stage counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from corpusmill.config import (
@@ -38,37 +38,87 @@ from corpusmill.functions.text import (
 )
 from corpusmill.operators import stats as st
 from corpusmill.operators.clean import project_records
-from corpusmill.operators.dedup import dedup_keep_first
 from corpusmill.operators.order import take_first, take_first_matching
 from corpusmill.operators.split import split_by_key, split_exact, split_random
 from corpusmill.session import checkpointed
 from corpusmill.sources.sinks import export_shards, manifest_totals, write_ordered_jsonl, write_splits, write_stats
 
 
+def summarize_keys(
+    df: DataFrame, profile: Profile = CLUSTER, key: str = "id", text: str = "text", order_by="seq"
+) -> DataFrame:
+    """One row per key: its rows, its non-blank rows and its first non-blank row.
+
+    ``_first`` holds the first non-blank row by ``order_by`` (the other columns,
+    the trimmed text and ``total_tokens``); it is null when every row of the key
+    is blank.  Blank rows take part only in the counts, so a blank copy never
+    hides a good one, and the dedup happens before any length filter.  Trimming
+    and the estimate are computed once per row before the shuffle and travel
+    with it; the aggregation has a map-side partial step, so a key repeated
+    across a large share of the corpus is collapsed inside each input task.
+    """
+    ws = profile.whitespace
+    non_blank = ~is_blank(text, ws)
+    trimmed = normalize_text(text, ws)
+    others = [c for c in df.columns if c not in (key, text)]
+    first = F.struct(
+        *[F.col(c) for c in others],
+        trimmed.alias(text),
+        estimate_tokens(trimmed, ws, profile.factor, normalize=False).alias("total_tokens"),
+    )
+    order = _order_value(order_by)
+    return df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(non_blank).alias("non_blank_rows"),
+        F.min_by(first, F.when(non_blank, order)).alias("_first"),
+    )
+
+
+def _order_value(order_by):
+    cols = _order_list(order_by)
+    return F.col(cols[0]) if len(cols) == 1 else F.struct(*[F.col(c) for c in cols])
+
+
+def _deduplicated(summary: DataFrame, key: str) -> DataFrame:
+    return summary.filter(F.col("non_blank_rows") > 0).select(key, "_first.*")
+
+
 def clean(df: DataFrame, profile: Profile = CLUSTER, key: str = "id", text: str = "text", order_by="seq") -> DataFrame:
     """Blank removal, dedup, normalisation and token estimate, before the length filter.
 
-    Blank rows are dropped before the dedup, so a blank copy never hides a good
-    one; the dedup comes before the length filter, so an id whose first copy is
-    too short or too long is dropped even when a later copy would fit.  The first
-    row by ``order_by`` survives, which is also a valid "any row" and makes
-    reruns agree.
+    The first non-blank row by ``order_by`` survives, which is also a valid "any
+    row" and makes reruns agree.
     """
-    non_blank = df.filter(~is_blank(text, profile.whitespace))
-    trimmed = non_blank.withColumn(text, normalize_text(text, profile.whitespace))
-    estimated = trimmed.withColumn(
-        "total_tokens", estimate_tokens(text, profile.whitespace, profile.factor, normalize=False)
-    )
-    # Trimming and the estimate are computed once per row before the shuffle and
-    # travel with the row, so the length filter after the dedup reads a column
-    # instead of re-splitting the text.
-    return dedup_keep_first(estimated, key, order_by)
+    return _deduplicated(summarize_keys(df, profile, key, text, order_by), key)
 
 
 def _order_list(order_by) -> list[str]:
     return [order_by] if isinstance(order_by, str) else list(order_by)
 
 
+def _input(df: DataFrame, profile: Profile, key: str, text: str, order_by) -> DataFrame:
+    order_cols = _order_list(order_by)
+    if profile.limit is not None:
+        df = take_first(df, profile.limit, order_cols[0])
+    wanted = [c for c in dict.fromkeys([*order_cols, key, text, *profile.columns]) if c in df.columns]
+    return df.select(*wanted)
+
+
+def _template(deduplicated: DataFrame, profile: Profile, text: str) -> DataFrame:
+    kept = deduplicated.filter(in_token_range("total_tokens", profile.min_tokens, profile.max_tokens))
+    return kept.withColumn("formatted_text", format_prompt(text))
+
+
+def _split(kept: DataFrame, method: str, profile: Profile, key: str, order_by) -> DataFrame:
+    if method == "by_key":
+        return split_by_key(kept, key, profile.seed, profile.weights)
+    if method == "random":
+        return split_random(kept, profile.seed, profile.weights)
+    if method == "exact":
+        return split_exact(checkpointed(kept), _order_list(order_by)[0], profile.seed, profile.weights)
+    raise ValueError(f"unknown split method {method!r}")
+
+
 def preprocess(
     df: DataFrame,
     profile: Profile = CLUSTER,
@@ -83,23 +133,9 @@ def preprocess(
     ``split`` overrides the profile's split method: ``"by_key"``, ``"random"`` or
     ``"exact"``.  With ``keep_order`` the order columns are kept as well.
     """
-    order_cols = _order_list(order_by)
-    if profile.limit is not None:
-        df = take_first(df, profile.limit, order_cols[0])
-    wanted = [c for c in dict.fromkeys([*order_cols, key, text, *profile.columns]) if c in df.columns]
-    cleaned = clean(df.select(*wanted), profile, key, text, order_by)
-    kept = cleaned.filter(in_token_range("total_tokens", profile.min_tokens, profile.max_tokens))
-    kept = kept.withColumn("formatted_text", format_prompt(text))
-    method = split or profile.split
-    if method == "by_key":
-        out = split_by_key(kept, key, profile.seed, profile.weights)
-    elif method == "random":
-        out = split_random(kept, profile.seed, profile.weights)
-    elif method == "exact":
-        out = split_exact(checkpointed(kept), order_cols[0], profile.seed, profile.weights)
-    else:
-        raise ValueError(f"unknown split method {method!r}")
-    columns = [*(order_cols if keep_order else []), *profile.columns, "split"]
+    kept = _template(clean(_input(df, profile, key, text, order_by), profile, key, text, order_by), profile, text)
+    out = _split(kept, split or profile.split, profile, key, order_by)
+    columns = [*(_order_list(order_by) if keep_order else []), *profile.columns, "split"]
     return out.select(*columns)
 
 
@@ -122,31 +158,50 @@ def run_preprocess(
 ) -> dict:
     """Run the cleaning and write ``<out_root>/data/split=<name>/`` and ``<out_root>/stats/``.
 
-    Stage counts 01 to 04 come from the per-id summary (exact and deterministic,
-    whatever tasks are retried); 05 to 07 are counted on the records as stored, so
-    the statistics always match the files, even for a random split.
+    One scan and one shuffle: the per-key aggregation that picks each key's first
+    non-blank row also counts the raw and non-blank rows, and the stage counts
+    are observed on its output while the records are written.  The observation
+    sits in the job's final stage, whose per-partition results Spark applies
+    once even when tasks are retried, so the counts are exact; the split counts
+    are observed on the very rows written.  (An exact split first stores the kept
+    rows, observing the stage counts there.)
 
     ``stats_layout="long"`` writes seven (metric, value) rows; ``"wide"`` one
     object with stage counts, split sizes and token statistics.  The default is
     long for an exact mean and wide for a floored one, as the two runs report.
     """
     spark = df.sparkSession
-    result = preprocess(df, profile, key, text, order_by, split)
+    method = split or profile.split
+    summary = summarize_keys(_input(df, profile, key, text, order_by), profile, key, text, order_by)
+    first_tokens = F.when(F.col("non_blank_rows") > 0, F.col("_first.total_tokens"))
+    kept_flag = (F.col("non_blank_rows") > 0) & in_token_range(first_tokens, profile.min_tokens, profile.max_tokens)
+    stages = Observation("stages")
+    observed = summary.observe(
+        stages,
+        F.coalesce(F.sum("raw_rows"), F.lit(0)).alias("raw"),
+        F.coalesce(F.sum("non_blank_rows"), F.lit(0)).alias("non_blank"),
+        F.count_if(F.col("non_blank_rows") > 0).alias("deduplicated"),
+        F.count_if(kept_flag).alias("kept"),
+        F.sum(first_tokens).alias("token_sum"),
+        F.min(first_tokens).alias("min_tokens"),
+        F.max(first_tokens).alias("max_tokens"),
+    )
+    labeled = _split(_template(_deduplicated(observed, key), profile, text), method, profile, key, order_by)
+    splits = Observation("splits")
+    counted = labeled.observe(splits, *[F.count_if(F.col("split") == F.lit(n)).alias(n) for n in SPLIT_NAMES])
     data_path = f"{out_root}/data"
-    write_splits(result, data_path, profile.columns)
-    stored = spark.read.json(data_path).groupBy("split").count().collect()
-    per_split = {row["split"]: int(row["count"]) for row in stored}
-    wide = funnel_wide(df, profile, key, text, order_by).first()
-    values = [int(wide["raw"]), int(wide["non_blank"]), int(wide["deduplicated"]), int(wide["kept"])]
-    values += [per_split.get(name, 0) for name in SPLIT_NAMES]
+    write_splits(counted, data_path, profile.columns)
+    got, per_split = stages.get, splits.get
+    values = [int(got.get(m) or 0) for m in ("raw", "non_blank", "deduplicated", "kept")]
+    values += [int(per_split.get(n) or 0) for n in SPLIT_NAMES]
     layout = stats_layout or ("long" if profile.mean == "exact" else "wide")
     if layout == "long":
         stats = spark.createDataFrame(list(zip(FUNNEL_METRICS, values)), "metric string, value bigint")
     else:
-        source = take_first(df, profile.limit, _order_list(order_by)[0]) if profile.limit is not None else df
-        token_stats = st.token_stats(st.key_summary(source, profile, key, text, order_by), "floor").first()
+        dedup = values[2]
+        mean = int(got["token_sum"]) // dedup if dedup and got.get("token_sum") is not None else None
         stats = spark.createDataFrame(
-            [(*values, token_stats["mean_tokens"], token_stats["min_tokens"], token_stats["max_tokens"])],
+            [(*values, mean, got.get("min_tokens"), got.get("max_tokens"))],
             "total_raw bigint, after_null_removal bigint, after_deduplication bigint, after_token_filter bigint, "
             "train_samples bigint, val_samples bigint, test_samples bigint, mean_tokens bigint, min_tokens int, "
             "max_tokens int",

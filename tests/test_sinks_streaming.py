@@ -211,3 +211,13 @@ def test_ingest_with_limit(spark, posts, scratch):
     assigned, report = pl.ingest(posts, f"{scratch}/ingest", limit=100, target_bytes=50_000)
     assert report["records"] == 100 == assigned.count()
     assert sorted(r["seq"] for r in assigned.collect()) == sorted(r["seq"] for r in posts.orderBy("seq").limit(100).collect())
+
+
+def test_cluster_run_writes_the_cleaned_rows_and_exact_counts(spark, posts, scratch):
+    run = pl.run_preprocess(posts, f"{scratch}/cluster", CLUSTER)
+    stored = spark.read.schema("id string, text string, formatted_text string, total_tokens int, split string").json(run["data"])
+    expected = pl.preprocess(posts, CLUSTER)
+    assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    stats = {r["metric"]: r["value"] for r in spark.read.json(run["stats"]).collect()}
+    funnel = {r["metric"]: r["value"] for r in jobs.stage_funnel(spark, data_set("sf0.01")).collect()}
+    assert stats == funnel
