@@ -1,4 +1,4 @@
-"""Command-line entry: ``spark-submit -m corpusmill <command> ...`` or ``python -m corpusmill <command> ...``.
+"""Command-line entry: ``python -m corpusmill <command> ...``, or ``corpusmill/__main__.py`` under spark-submit.
 
 Commands read the posts table (Parquet, a ``posts.parquet`` file or folder under
 ``--input``) and write under ``--output``, which must not exist yet.
