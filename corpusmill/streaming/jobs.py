@@ -233,8 +233,13 @@ def _posts_factory(spark: SparkSession, root: str):
 
 
 def stream_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Drain the posts stream of ``root`` into ``<out>/data``; returns the stored records."""
-    ingest_stream(posts_stream(spark, root, "posts*.parquet"), f"{out}/data", f"{out}/checkpoint")
+    """Drain the posts stream of ``root`` into ``<out>/data``; returns the stored records.
+
+    The running record count after each increment goes to ``<out>/progress``.
+    """
+    report = ingest_stream(posts_stream(spark, root, "posts*.parquet"), f"{out}/data", f"{out}/checkpoint")
+    schema = "batch bigint, rows bigint, running bigint"
+    spark.createDataFrame(report, schema).coalesce(1).write.mode("errorifexists").json(f"{out}/progress")
     return spark.read.schema(RECORD_SCHEMA).json(f"{out}/data")
 
 
