@@ -221,3 +221,15 @@ def test_cluster_run_writes_the_cleaned_rows_and_exact_counts(spark, posts, scra
     stats = {r["metric"]: r["value"] for r in spark.read.json(run["stats"]).collect()}
     funnel = {r["metric"]: r["value"] for r in jobs.stage_funnel(spark, data_set("sf0.01")).collect()}
     assert stats == funnel
+
+
+def test_random_split_run_keeps_the_cleaned_rows(spark):
+    root = data_set("sf0.01")
+    stored = jobs.preprocess_cluster_random_split(spark, root).collect()
+    by_key = {r["id"]: (r["text"], r["formatted_text"], r["total_tokens"]) for r in jobs.preprocess_cluster(spark, root).collect()}
+    assert {r["id"]: (r["text"], r["formatted_text"], r["total_tokens"]) for r in stored} == by_key
+    assert len(stored) == len(by_key)
+    n = len(stored)
+    for name, weight in (("train", 0.8), ("val", 0.1), ("test", 0.1)):
+        count = sum(1 for r in stored if r["split"] == name)
+        assert abs(count - n * weight) <= 4 * (n * weight * (1 - weight)) ** 0.5
