@@ -122,15 +122,30 @@ def ingest_stream(
     return report
 
 
-def clean_stream(stream: DataFrame, profile: Profile = LOCAL, key: str = "id", text: str = "text") -> DataFrame:
+def clean_stream(
+    stream: DataFrame,
+    profile: Profile = LOCAL,
+    key: str = "id",
+    text: str = "text",
+    dedup_horizon: str | None = None,
+    event_time: str = "fetched_at",
+) -> DataFrame:
     """Cleaning as a streaming plan: blank removal, dedup over the whole stream, trim, length filter, template, split.
 
     The earliest increment holding an id wins (any of its rows within that
-    increment); later copies are dropped, across restarts too.
+    increment); later copies are dropped, across restarts too.  The set of seen
+    ids grows with the corpus.  With ``dedup_horizon`` (such as ``"10 days"``)
+    an id is only remembered that long after its ``event_time``, which bounds
+    the state but lets a copy arriving later than the horizon through again.
     """
     ws = profile.whitespace
-    non_blank = stream.select(key, text).filter(~is_blank(text, ws))
-    first = non_blank.dropDuplicates([key])
+    if dedup_horizon is None:
+        non_blank = stream.select(key, text).filter(~is_blank(text, ws))
+        first = non_blank.dropDuplicates([key])
+    else:
+        non_blank = stream.select(key, text, event_time).filter(~is_blank(text, ws))
+        watermarked = non_blank.withWatermark(event_time, dedup_horizon)
+        first = watermarked.dropDuplicatesWithinWatermark([key]).drop(event_time)
     trimmed = first.withColumn(text, normalize_text(text, ws))
     tokens = trimmed.withColumn("total_tokens", estimate_tokens(text, ws, profile.factor, normalize=False))
     kept = tokens.filter(in_token_range("total_tokens", profile.min_tokens, profile.max_tokens))

@@ -233,3 +233,13 @@ def test_random_split_run_keeps_the_cleaned_rows(spark):
     for name, weight in (("train", 0.8), ("val", 0.1), ("test", 0.1)):
         count = sum(1 for r in stored if r["split"] == name)
         assert abs(count - n * weight) <= 4 * (n * weight * (1 - weight)) ** 0.5
+
+
+def test_stream_clean_with_a_long_dedup_horizon_matches_full_dedup(spark, scratch):
+    root = data_set("sf0.01")
+    full = {r["id"] for r in jobs.stream_clean(spark, root).collect()}
+    bounded = sj.clean_stream(sj.posts_stream(spark, root, "posts*.parquet"), LOCAL, dedup_horizon="3650 days")
+    sj.write_clean_stream(bounded, f"{scratch}/out", f"{scratch}/ck")
+    ids = [r["id"] for r in spark.read.schema(sj.CLEAN_SCHEMA).json(f"{scratch}/out").collect()]
+    assert len(ids) == len(set(ids))
+    assert set(ids) == full
