@@ -12,13 +12,22 @@ deduped AS (
 vals AS (SELECT total_tokens AS t FROM deduped WHERE total_tokens BETWEEN 10 AND 512),
 r AS (SELECT min(t) AS lo, max(t) AS hi FROM vals),
 b AS (
-    SELECT CASE WHEN r.hi > r.lo THEN least(((t - r.lo) * 50) // (r.hi - r.lo), 49) ELSE 25 END AS bin, count(*) AS rows
-    FROM vals, r GROUP BY 1
+    SELECT CASE WHEN (SELECT hi FROM r) > (SELECT lo FROM r)
+                THEN least(((t - (SELECT lo FROM r)) * 50) // ((SELECT hi FROM r) - (SELECT lo FROM r)), 49)
+                ELSE 25 END AS bin,
+           count(*) AS rows
+    FROM vals GROUP BY 1
 ),
-bins AS (SELECT range AS bin FROM range(50))
-SELECT CAST(bins.bin AS INTEGER) AS bin,
-       CASE WHEN r.hi > r.lo THEN r.lo + bins.bin * (r.hi - r.lo) / 50.0 ELSE r.lo - 0.5 + bins.bin / 50.0 END AS lower,
-       CASE WHEN r.hi > r.lo THEN r.lo + (bins.bin + 1) * (r.hi - r.lo) / 50.0 ELSE r.lo - 0.5 + (bins.bin + 1) / 50.0 END AS upper,
+bins AS (SELECT range AS bin FROM range(50)),
+edges AS (
+    SELECT bin,
+           CASE WHEN (SELECT hi FROM r) > (SELECT lo FROM r) THEN (SELECT lo FROM r) ELSE (SELECT lo FROM r) - 0.5 END AS start,
+           CASE WHEN (SELECT hi FROM r) > (SELECT lo FROM r) THEN (SELECT hi FROM r) - (SELECT lo FROM r) ELSE 1 END AS width
+    FROM bins
+)
+SELECT CAST(e.bin AS INTEGER) AS bin,
+       e.start + e.bin * e.width / 50.0 AS lower,
+       e.start + (e.bin + 1) * e.width / 50.0 AS upper,
        coalesce(b.rows, 0) AS rows
-FROM bins CROSS JOIN r LEFT JOIN b ON b.bin = bins.bin
-WHERE r.lo IS NOT NULL
+FROM edges e LEFT JOIN b ON b.bin = e.bin
+WHERE (SELECT lo FROM r) IS NOT NULL
