@@ -26,7 +26,12 @@ def _encode_udf(model_path: str, max_length: int):
 
             cache["sp"] = sentencepiece.SentencePieceProcessor(model_file=model_path)
         sp = cache["sp"]
-        ids = [None if t is None else sp.encode(t) for t in texts.tolist()]
+        values = texts.tolist()
+        present = [i for i, t in enumerate(values) if t is not None]
+        encoded = sp.encode([values[i] for i in present]) if present else []
+        ids = [None] * len(values)
+        for i, row in zip(present, encoded):
+            ids[i] = row
         return pd.DataFrame(
             {
                 "input_ids": [None if x is None else x[:max_length] for x in ids],
@@ -48,7 +53,13 @@ def _decode_udf(model_path: str):
 
             cache["sp"] = sentencepiece.SentencePieceProcessor(model_file=model_path)
         sp = cache["sp"]
-        return pd.Series([None if x is None else sp.decode([int(i) for i in x]) for x in ids.tolist()], dtype=object)
+        values = ids.tolist()
+        present = [i for i, x in enumerate(values) if x is not None]
+        decoded = sp.decode([[int(t) for t in values[i]] for i in present]) if present else []
+        out = [None] * len(values)
+        for i, text in zip(present, decoded):
+            out[i] = text
+        return pd.Series(out, dtype=object)
 
     return decode
 
