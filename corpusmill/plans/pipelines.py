@@ -210,11 +210,6 @@ def run_preprocess(
     return {"data": data_path, "stats": f"{out_root}/stats", "funnel": dict(zip(FUNNEL_METRICS, values))}
 
 
-def training_candidates(df: DataFrame, text: str = "text", more_than: int = TRAINING_MIN_CHARS) -> DataFrame:
-    """Rows whose stripped text is longer than ``more_than`` code points."""
-    return df.filter(min_chars_after_strip(text, more_than))
-
-
 def prepare_training_text(
     df: DataFrame,
     n: int = SAMPLE_RECORDS,
