@@ -135,14 +135,24 @@ def _bucket_totals(tagged: DataFrame, names: list[str]) -> list:
     return sorted(totals, key=lambda r: r["_bucket"])
 
 
-def _offsets_frame(spark, buckets_and_offsets: list[tuple], names: list[str]) -> DataFrame:
+def _offsets_frame(spark, buckets_and_offsets: list[tuple], names: list[str], bucket_type=None) -> DataFrame:
+    """The prefix offsets as a small table, marked for broadcast (its size is bounded by the caller)."""
     schema = T.StructType(
-        [T.StructField("_bucket", T.LongType(), False)]
+        [T.StructField("_bucket", bucket_type or T.LongType(), True)]
         + [T.StructField(f"_o_{n}", T.LongType(), False) for n in names]
     )
     return F.broadcast(spark.createDataFrame(buckets_and_offsets, schema))
 
 
+def _sort_key(value):
+    """Order Python values as Spark orders them ascending: nulls first, structs field by field."""
+    if value is None:
+        return (0,)
+    if isinstance(value, tuple):
+        return (1, tuple(_sort_key(v) for v in value))
+    return (1, value)
+
+
 def _prefix_offsets(totals: list, names: list[str], coarsen=lambda b: b) -> list[tuple]:
     """Exclusive prefix sums per (coarsened) bucket from ascending bucket totals."""
     running = [0] * len(names)
@@ -172,8 +182,9 @@ def with_prefix_sums(
     range of the first order column (see :func:`range_bucket`): the bucket totals
     (at most ``max_buckets`` rows) are collected, prefix-summed and broadcast
     back, so the final plan reads the input once.  A caller-supplied bucket may
-    have any number of values; its totals are prefix-summed by Spark and joined
-    back (adaptive execution broadcasts them when they turn out small).  Ties in
+    have any number of values: up to ``MAX_BUCKETS`` totals are collected and
+    broadcast the same way, checked by a bounded fetch; beyond that they are
+    prefix-summed by a Spark window and joined back.  Ties in
     ``order_by`` are broken arbitrarily but consistently within one evaluation.
 
     With ``ordered_partitions`` (default buckets only) the rows are
@@ -204,11 +215,17 @@ def with_prefix_sums(
             tagged = tagged.repartitionByRange(max(1, min(len(totals), MAX_ORDERED_PARTITIONS)), "_bucket")
     else:
         totals = tagged.groupBy("_bucket").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
-        before_bucket = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = totals.select(
-            "_bucket",
-            *[F.coalesce(F.sum(f"_t_{n}").over(before_bucket), F.lit(0)).alias(f"_o_{n}") for n in names],
-        )
+        head = totals.limit(MAX_BUCKETS + 1).collect()
+        if len(head) <= MAX_BUCKETS:
+            ordered = sorted(head, key=lambda r: _sort_key(r["_bucket"]))
+            bucket_type = tagged.schema["_bucket"].dataType
+            offsets = _offsets_frame(df.sparkSession, _prefix_offsets(ordered, names), names, bucket_type)
+        else:
+            before_bucket = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+            offsets = totals.select(
+                "_bucket",
+                *[F.coalesce(F.sum(f"_t_{n}").over(before_bucket), F.lit(0)).alias(f"_o_{n}") for n in names],
+            )
     joined = _within_bucket(tagged, order_cols, names).join(offsets, "_bucket")
     return joined.select(*df.columns, *[(F.col(f"_o_{n}") + F.col(f"_w_{n}")).alias(n) for n in names])
 

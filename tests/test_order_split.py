@@ -160,3 +160,18 @@ def test_positions_put_null_order_values_first(spark):
     got = sorted((r["pos"], r["seq"]) for r in od.with_position(df, "seq", rows_per_bucket=1).collect())
     assert [p for p, _ in got] == [0, 1, 2, 3, 4]
     assert [s for _, s in got][2:] == [1, 3, 5]
+
+
+@pytest.mark.parametrize("limit", [None, 5])
+def test_positions_with_caller_buckets_collected_or_windowed(spark, monkeypatch, limit):
+    if limit is not None:
+        monkeypatch.setattr(od, "MAX_BUCKETS", limit)
+    # made-up file paths and line numbers, with a repeated line and a null file
+    rows = [("b/x", i) for i in range(40)] + [("a/y", i) for i in range(25)] + [("a/y", 3), (None, 1)]
+    df = spark.createDataFrame(rows, "file string, line_no long").repartition(4)
+    bucket = F.struct(F.col("file"), F.floor(F.col("line_no") / F.lit(7)).alias("block"))
+    got = od.with_position(df, ["file", "line_no"], bucket=bucket).collect()
+    ordered = sorted(rows, key=lambda r: ((r[0] is not None), r[0] or "", r[1]))
+    assert sorted(r["pos"] for r in got) == list(range(len(rows)))
+    by_pos = [(r["file"], r["line_no"]) for r in sorted(got, key=lambda r: r["pos"])]
+    assert by_pos == ordered
