@@ -76,7 +76,10 @@ def word_count(c: Column | str, whitespace: str = "space") -> Column:
     _check_whitespace(whitespace)
     c = _col(c)
     if whitespace == "space":
-        return F.when(c.isNotNull(), F.size(F.split(c, " ", -1)))
+        # Pieces = spaces + 1.  Counting the bytes a removal of spaces saves is a
+        # single copy of the text, cheaper than building the array of pieces.
+        spaces = F.octet_length(c) - F.octet_length(F.replace(c, F.lit(" "), F.lit("")))
+        return (spaces + F.lit(1)).cast("int")
     # Map every white-space character to U+0020, split at single spaces (a plain
     # character split, no regular expression) and count the non-empty pieces.
     spaced = F.translate(c, WHITESPACE, " " * len(WHITESPACE))

@@ -243,8 +243,18 @@ def funnel_final(spark: SparkSession, out: str) -> DataFrame:
 # Jobs over a data set folder ---------------------------------------------------------------
 
 
+def _posts_location(spark: SparkSession, root: str) -> tuple[str, str]:
+    """Folder and file pattern to stream ``<root>/posts.parquet`` from, be it one file or a folder of parts."""
+    path = f"{root.rstrip('/')}/posts.parquet"
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/posts.parquet"):
+        return root, "posts.parquet"
+    return path, "*.parquet"
+
+
 def _posts_factory(spark: SparkSession, root: str):
-    return lambda: posts_stream(spark, root, "posts*.parquet")
+    folder, glob = _posts_location(spark, root)
+    return lambda: posts_stream(spark, folder, glob)
 
 
 def stream_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -252,7 +262,7 @@ def stream_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
 
     The running record count after each increment goes to ``<out>/progress``.
     """
-    report = ingest_stream(posts_stream(spark, root, "posts*.parquet"), f"{out}/data", f"{out}/checkpoint")
+    report = ingest_stream(_posts_factory(spark, root)(), f"{out}/data", f"{out}/checkpoint")
     schema = "batch bigint, rows bigint, running bigint"
     spark.createDataFrame(report, schema).coalesce(1).write.mode("errorifexists").json(f"{out}/progress")
     return spark.read.schema(RECORD_SCHEMA).json(f"{out}/data")
@@ -261,7 +271,7 @@ def stream_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
 def stream_clean(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Clean the posts stream of ``root`` (local white-space rules); returns the stored records."""
     use_rocksdb_state(spark)
-    cleaned = clean_stream(posts_stream(spark, root, "posts*.parquet"), LOCAL)
+    cleaned = clean_stream(_posts_factory(spark, root)(), LOCAL)
     write_clean_stream(cleaned, f"{out}/data", f"{out}/checkpoint")
     return spark.read.schema(CLEAN_SCHEMA).json(f"{out}/data").select(
         "id", "text", "total_tokens", "formatted_text", "split"
