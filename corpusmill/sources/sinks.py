@@ -66,7 +66,11 @@ def export_shards(
     """
     lines = df.select(order_by, *fields).withColumn("_line", json_line(*fields))
     lines = lines.withColumn("_bytes", line_bytes("_line"))
-    options = {"bucket_weight": F.col("_bytes"), "weight_per_bucket": BYTES_PER_BUCKET, **bucket_options}
+    # Buckets are sized from the raw field bytes, a cheap stand-in for the line
+    # size that spares one JSON serialisation pass; only the bucket totals, and
+    # so the shard numbers, use the exact line bytes.
+    approx = sum(F.coalesce(F.octet_length(F.col(f).cast("string")), F.lit(0)) for f in fields) + F.lit(16)
+    options = {"bucket_weight": approx, "weight_per_bucket": BYTES_PER_BUCKET, **bucket_options}
     assigned = assign_shards(lines, order_by, "_bytes", target_bytes, ordered_partitions=True, **options)
     out = assigned.sortWithinPartitions("shard", order_by)
     out.select("shard", "_line").write.mode("errorifexists").partitionBy("shard").text(path)
