@@ -246,8 +246,8 @@ def funnel_final(spark: SparkSession, out: str) -> DataFrame:
 def _posts_location(spark: SparkSession, root: str) -> tuple[str, str]:
     """Folder and file pattern to stream ``<root>/posts.parquet`` from, be it one file or a folder of parts."""
     path = f"{root.rstrip('/')}/posts.parquet"
-    files = spark.read.parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith("/posts.parquet"):
+    listed = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
+    if len(listed) == 1 and listed[0]["path"].rstrip("/").endswith("/posts.parquet"):
         return root, "posts.parquet"
     return path, "*.parquet"
 
