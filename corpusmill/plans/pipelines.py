@@ -87,9 +87,12 @@ def clean(df: DataFrame, profile: Profile = CLUSTER, key: str = "id", text: str
     """Blank removal, dedup, normalisation and token estimate, before the length filter.
 
     The first non-blank row by ``order_by`` survives, which is also a valid "any
-    row" and makes reruns agree.
+    row" and makes reruns agree.  Blank rows are dropped before the shuffle
+    (the null test reaches the Parquet reader); they would only add to counts
+    this function does not return.
     """
-    return _deduplicated(summarize_keys(df, profile, key, text, order_by), key)
+    non_blank = df.filter(~is_blank(text, profile.whitespace))
+    return _deduplicated(summarize_keys(non_blank, profile, key, text, order_by), key)
 
 
 def _order_list(order_by) -> list[str]:

@@ -107,7 +107,9 @@ def test_cleaning_plan_stays_in_the_jvm_and_prunes_columns(spark):
     plan = _plan(jobs.preprocess_cluster(spark, ROOT))
     assert "Python" not in plan
     assert "ReadSchema: struct<seq:bigint,id:string,text:string>" in plan
+    assert "PushedFilters: [IsNotNull(text)]" in plan
     assert "partial_min_by" in plan
+    assert plan.count("hashpartitioning(") == 1
 
 
 def test_funnel_aggregation_is_partial_and_hashed(spark):
