@@ -33,3 +33,18 @@ def test_preprocess_and_training_commands_write_their_folders(spark, scratch):
     report = json.loads(_run(["ingest", "--input", data_set("sf0.01"), "--output", f"{scratch}/ingest", "--limit", "50"]))
     assert report["records"] == 50
     assert os.path.exists(f"{scratch}/ingest/_SUCCESS")
+
+
+def test_report_command_writes_the_figure_tables(spark, scratch):
+    _run(["report", "--input", data_set("sf0.01"), "--output", f"{scratch}/report"])
+    rows = spark.read.json(f"{scratch}/report").collect()
+    figures = {r["figure"] for r in rows}
+    assert figures == {"stage_counts", "split_sizes", "token_histogram", "token_center"}
+    assert sum(1 for r in rows if r["figure"] == "token_histogram") == 50
+
+
+def test_package_exports_the_main_entry_points():
+    import corpusmill
+
+    for name in corpusmill.__all__:
+        assert getattr(corpusmill, name) is not None
