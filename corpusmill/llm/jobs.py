@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.llm import exact_dedup as ed
 from corpusmill.llm import line_dedup as ld
+from corpusmill.llm import near_duplicates as nd
 from corpusmill.llm import packing as pk
+from corpusmill.llm import quality_model as qm
 from corpusmill.llm import quality_rules as qr
+from corpusmill.llm import sanitize as sa
 from corpusmill.llm import token_files as tf
 from corpusmill.session import fresh_dir
 from corpusmill.sources.tables import read_table
@@ -32,6 +35,28 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumnRenamed("digest", "text_sha256")
 
 
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: counts by kind, and all spans to mask as kind:start:end."""
+    docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    found = sa.find_spans(docs)
+    keys = docs.select("doc_id", F.xxhash64("text").alias("version"))
+    same = keys["doc_id"].eqNullSafe(found["doc_id"]) & (keys["version"] == found["version"])
+    marked = keys.join(found, same, "left").select(keys["doc_id"], "spans", "terms")
+
+    def listed(spans: str) -> Column:
+        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.coalesce(F.array_join(written, ","), F.lit(""))
+
+    def number(kind: str) -> Column:
+        n = F.size(F.filter("spans", lambda s: s["kind"] == kind))
+        return F.when(F.col("spans").isNull(), 0).otherwise(n).cast("long").alias(f"n_{kind}")
+
+    marked = marked.select("doc_id", *[number(k) for k in sa.KINDS], listed("spans").alias("base"), listed("terms").alias("added"))
+    every = F.concat_ws(",", F.nullif("base", F.lit("")), F.nullif("added", F.lit("")))
+    counts = [f"n_{k}" for k in sa.KINDS]
+    return marked.select("doc_id", *counts, ed.sha256_text(F.col("base")).alias("base_sha256"), every.alias("spans"))
+
+
 def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     """All documents written to token files, and where each lies according to the files read back."""
     path = fresh_dir(spark, "token-files")
@@ -48,11 +73,21 @@ def shared_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The classifier's score of each document, and whether the document was held out from its training."""
+    return qm.score_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of each document and whether certified quality rules keep it."""
     return qr.judge_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Class of near-duplicates and number of near-duplicates of each document."""
+    return nd.near_duplicates(read_table(spark, root, "documents"))
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The pieces of all documents in training sequences of 2,048 tokens."""
     docs = read_table(spark, root, "documents")
