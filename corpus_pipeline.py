@@ -8,6 +8,7 @@ executor costs at most one stage's work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corpusmill.llm.jobs import tokenizer_file
 from corpusmill.llm.line_dedup import drop_shared_lines
@@ -19,6 +20,11 @@ from corpusmill.session import checkpointed
 from corpusmill.sources.tables import read_table
 
 
+def _recount(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` brought up to date after a change of ``text``."""
+    return docs.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     return drop_poor_documents(docs, read_table(spark, sf_dir, "labels"))
@@ -26,7 +32,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that many of them share."""
-    return drop_shared_lines(docs).select(*docs.columns)
+    return _recount(drop_shared_lines(docs).select(*docs.columns))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +42,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with personal data, and the words that reveal it, masked."""
-    return sanitize_documents(docs)
+    return _recount(sanitize_documents(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -74,7 +74,10 @@ class PieceEncoder:
     encoded as ordinary text.
     """
 
-    def __init__(self, tokenizer, words: regex.Pattern, keeps_space: bool):
+    #: What stands before the first word of every text.
+    prefix = ""
+
+    def __init__(self, tokenizer, words: regex.Pattern | None, keeps_space: bool):
         tokenizer.encode_special_tokens = True
         self.tokenizer = tokenizer
         self.model = tokenizer.model
@@ -139,7 +142,7 @@ class PieceEncoder:
         lead = " " if self.keeps_space else ""
         starts, lengths = self._lookup(words, lead)
         sources = [(lead, np.ones(len(words), bool))]
-        if self.keeps_space and len(texts):
+        if lead != self.prefix and len(texts):
             first = np.zeros(len(words), bool)
             first[bounds[:-1]] = True
             starts[first], lengths[first] = self._lookup(words.filter(pa.array(first)), "")
@@ -157,7 +160,7 @@ class PieceEncoder:
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         if self.keeps_space and pc.any(pc.match_substring(texts, _INNER)).as_py():
             parts = [
-                self._encode_pieces([t]) if _INNER in t else self._encode_slice(pa.array([t], texts.type))
+                self._encode_pieces([self.prefix + t]) if _INNER in t else self._encode_slice(pa.array([t], texts.type))
                 for t in texts.to_pylist()
             ]
         else:

@@ -20,6 +20,8 @@ from corpusmill.llm import packing as pk
 from corpusmill.llm import quality_model as qm
 from corpusmill.llm import quality_rules as qr
 from corpusmill.llm import sanitize as sa
+from corpusmill.llm import sentencepiece_codec as sc
+from corpusmill.llm import suffix_dedup as sd
 from corpusmill.llm import token_files as tf
 from corpusmill.session import fresh_dir
 from corpusmill.sources.tables import read_table
@@ -64,6 +66,16 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     return tf.read_token_files(spark, path, with_ids=False)
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of each document that lie in passages of 50 bytes an earlier document holds, and a digest of the rest."""
+    return sd.remove_repeats(read_table(spark, root, "documents")).drop("kept")
+
+
+def piece_ids(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of each document as count and checksum, and whether decoding them restores the text."""
+    return sc.round_trip(read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model")).drop("decoded")
+
+
 def shared_lines(spark: SparkSession, root: str) -> DataFrame:
     """Line counts of each document, how many lines it loses as shared ones, and a digest of what stays."""
     docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
