@@ -36,8 +36,9 @@ def _parser() -> argparse.ArgumentParser:
             cmd.add_argument("--profile", choices=("cluster", "local"), default="cluster")
         if name == "preprocess":
             cmd.add_argument("--split", choices=("by_key", "random", "exact"), default=None)
+        if name in ("preprocess", "funnel", "ingest"):
+            cmd.add_argument("--limit", type=int, default=None, help="take only the first posts in order")
         if name == "ingest":
-            cmd.add_argument("--limit", type=int, default=None)
             cmd.add_argument("--shard-bytes", type=int, default=SHARD_BYTES)
         if name == "training":
             cmd.add_argument("--records", type=int, default=SAMPLE_RECORDS)
@@ -49,6 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"corpusmill-{args.command}").getOrCreate()
     posts = read_posts(spark, args.input)
     profile = LOCAL if getattr(args, "profile", "cluster") == "local" else CLUSTER
+    profile = profile.with_options(limit=getattr(args, "limit", None))
     if args.command == "preprocess":
         result = pl.run_preprocess(posts, args.output, profile, split=args.split)
         print(json.dumps(result["funnel"]))

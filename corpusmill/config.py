@@ -100,6 +100,5 @@ LOCAL = Profile(
     dedup="first",
     mean="floor",
     split="exact",
-    limit=SAMPLE_RECORDS,
     columns=("id", "text", "created", "total_tokens", "formatted_text"),
 )

@@ -26,8 +26,21 @@ def _schema_with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType(), True)])
 
 
-def _options() -> dict[str, str]:
-    return {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+def _strict_record(line: str | Column, schema: str) -> Column:
+    """The one JSON object on a line, or null if the line is anything else.
+
+    The line is read as the only element of an array, so text after the object or a
+    second object counts as malformed, as do single quotes and NaN.
+    """
+    options = {
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": CORRUPT,
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false",
+    }
+    records = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<struct<{schema}>>", options)
+    only = F.get(records, F.lit(0))
+    return F.when((F.size(records) == 1) & only[CORRUPT].isNull(), only)
 
 
 def parse_json_records(
@@ -43,11 +56,12 @@ def parse_json_records(
     other keys are ignored.  For a line that is not a JSON object every field is
     null and ``corrupt`` holds the line.
     """
+    described = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in _schema_with_corrupt(schema).fields)
     parsed = lines.filter(~is_blank(line, "unicode")).select(
-        *keep, F.col(line), F.from_json(F.col(line), _schema_with_corrupt(schema), _options()).alias("_j")
+        *keep, F.col(line), _strict_record(F.col(line), described).alias("_j")
     )
-    bad = F.col("_j").isNull() | F.col(f"_j.{CORRUPT}").isNotNull()
-    fields = [F.when(~bad, F.col(f"_j.{f.name}")).alias(f.name) for f in schema.fields]
+    bad = F.col("_j").isNull()
+    fields = [F.col(f"_j.{f.name}").alias(f.name) for f in schema.fields]
     return parsed.select(*keep, *fields, F.when(bad, F.col(line)).alias(CORRUPT))
 
 
@@ -57,12 +71,9 @@ def read_jsonl(spark: SparkSession, path: str, schema: T.StructType = RECORD_SCH
     Each record carries the file it came from.  Blank lines are skipped by the
     reader.
     """
-    return (
-        spark.read.schema(_schema_with_corrupt(schema))
-        .options(**_options())
-        .json(path)
-        .withColumn("file", F.col("_metadata.file_path"))
-    )
+    lines = spark.read.option("lineSep", "\n").text(path).withColumn("file", F.col("_metadata.file_path"))
+    records = parse_json_records(lines, "value", ("file",), schema)
+    return records.select(*[f.name for f in schema.fields], CORRUPT, "file")
 
 
 def line_problem(line: str = "line") -> Column:
@@ -73,9 +84,8 @@ def line_problem(line: str = "line") -> Column:
     The line is parsed once, with ``text`` read as a variant so that its JSON
     type can be told apart from its value.
     """
-    schema = "id string, text variant, created string, corrupt string"
-    record = F.from_json(F.col(line), schema, _options())
-    malformed = record.isNull() | record[CORRUPT].isNotNull()
+    record = _strict_record(F.col(line), f"id: string, text: variant, created: string, {CORRUPT}: string")
+    malformed = record.isNull()
     text_kind = F.schema_of_variant(record["text"])
     missing = record["text"].isNull() | text_kind.isNull() | (text_kind != F.lit("STRING"))
     text = F.try_variant_get(record["text"], "$", "string")
@@ -126,9 +136,10 @@ def write_quarantine(classified: DataFrame, out: str) -> dict:
         f"{out}/classified"
     )
     spark = classified.sparkSession
-    counts = spark.read.parquet(f"{out}/classified").groupBy("outcome").agg(F.count(F.lit(1)).alias("lines"))
+    stored = spark.read.schema(f"{classified.schema.toDDL()}, outcome string").parquet(f"{out}/classified")
+    counts = stored.groupBy("outcome").agg(F.count(F.lit(1)).alias("lines"))
     counts.coalesce(1).write.mode("errorifexists").json(f"{out}/counts")
-    return {row["outcome"]: int(row["lines"]) for row in spark.read.json(f"{out}/counts").collect()}
+    return {row["outcome"]: int(row["lines"]) for row in spark.read.schema("outcome string, lines long").json(f"{out}/counts").collect()}
 
 
 def read_corpus_files(

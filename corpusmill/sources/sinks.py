@@ -88,10 +88,13 @@ def output_manifest(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size")
     )
     per_file = files.groupBy("file_path", "file_size").agg(F.count(F.lit(1)).alias("records"))
-    return (
-        per_file.rollup("file_path")
-        .agg(F.sum("records").cast("long").alias("records"), F.sum("file_size").cast("long").alias("bytes"))
-        .select("file_path", "records", "bytes", (F.col("bytes") / F.lit(MIB)).alias("mib"))
+    total = per_file.agg(
+        F.lit(None).cast("string").alias("file_path"),
+        F.coalesce(F.sum("file_size"), F.lit(0)).alias("file_size"),
+        F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
+    )
+    return per_file.union(total).select(
+        "file_path", "records", F.col("file_size").alias("bytes"), (F.col("file_size") / F.lit(MIB)).alias("mib")
     )
 
 

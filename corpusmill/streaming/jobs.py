@@ -13,7 +13,7 @@ checkpointed incrementally, so it does not have to fit in executor memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,26 +99,34 @@ def _run(writer, available_now: bool = True, stop_after_batches: int | None = No
 
 
 def ingest_stream(
-    stream: DataFrame, out: str, checkpoint: str, stop_after_batches: int | None = None
+    stream: DataFrame, out: str, checkpoint: str, progress: str | None = None, stop_after_batches: int | None = None
 ) -> list[dict]:
-    """Copy records to JSON Lines under ``out`` through the exactly-once file sink.
+    """Copy records to JSON Lines under ``out``, each increment in a folder of its own.
 
-    Returns the running record count after each increment of this run.
+    A repeated increment replaces its earlier attempt, so every record is stored and
+    counted once, across restarts too.  Counts are kept under ``progress`` (by default
+    beside the checkpoint).  Returns the running record count after each increment so far.
     """
-    writer = (
-        stream.select("seq", "id", "text", "created")
-        .writeStream.format("json")
-        .option("ignoreNullFields", "false")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-    )
-    query = _run(writer, stop_after_batches=stop_after_batches)
-    running, report = 0, []
-    for p in query.recentProgress:
-        rows = int(p.get("numInputRows", 0))
-        if rows:
-            running += rows
-            report.append({"batch": int(p["batchId"]), "rows": rows, "running": running})
+    spark = stream.sparkSession
+    progress = progress or f"{checkpoint}/counts"
+
+    def store(batch: DataFrame, epoch: int) -> None:
+        seen = Observation()
+        counted = batch.observe(seen, F.count(F.lit(1)).alias("rows"))
+        counted.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{out}/batch={epoch}")
+        rows = spark.range(1).select(F.lit(seen.get["rows"]).cast("long").alias("rows"))
+        rows.write.mode("overwrite").json(f"{progress}/batch={epoch}")
+
+    # An empty stream has no increment, but its folders can be read all the same.
+    spark.createDataFrame([], RECORD_SCHEMA).write.mode("ignore").json(f"{out}/batch=-1")
+    spark.createDataFrame([], "rows long").write.mode("ignore").json(f"{progress}/batch=-1")
+    writer = stream.select("seq", "id", "text", "created").writeStream.foreachBatch(store)
+    _run(writer.option("checkpointLocation", checkpoint), stop_after_batches=stop_after_batches)
+    counts = spark.read.schema("rows long, batch long").json(progress).filter("rows > 0")
+    report, running = [], 0
+    for row in counts.orderBy("batch").toLocalIterator():
+        running += row["rows"]
+        report.append({"batch": row["batch"], "rows": row["rows"], "running": running})
     return report
 
 
@@ -260,12 +268,11 @@ def _posts_factory(spark: SparkSession, root: str):
 def stream_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Drain the posts stream of ``root`` into ``<out>/data``; returns the stored records.
 
-    The running record count after each increment goes to ``<out>/progress``.
+    The record count of each increment goes to ``<out>/progress``.  Called again with the
+    same ``out``, it takes only what has arrived since.
     """
-    report = ingest_stream(_posts_factory(spark, root)(), f"{out}/data", f"{out}/checkpoint")
-    schema = "batch bigint, rows bigint, running bigint"
-    spark.createDataFrame(report, schema).coalesce(1).write.mode("errorifexists").json(f"{out}/progress")
-    return spark.read.schema(RECORD_SCHEMA).json(f"{out}/data")
+    ingest_stream(_posts_factory(spark, root)(), f"{out}/data", f"{out}/checkpoint", f"{out}/progress")
+    return spark.read.schema(RECORD_SCHEMA).json(f"{out}/data").drop("batch")
 
 
 def stream_clean(spark: SparkSession, root: str, out: str) -> DataFrame:

@@ -109,7 +109,14 @@ def test_stream_ingest_survives_restart(spark, posts, scratch):
     stored = spark.read.schema(sj.RECORD_SCHEMA).json(out)
     assert stored.count() == posts.count()
     assert stored.select("seq").distinct().count() == posts.count()
-    assert first[-1]["running"] + second[-1]["running"] == posts.count()
+    assert second[-1]["running"] == posts.count()
+    assert [r["batch"] for r in second] == sorted({r["batch"] for r in second})
+
+
+def test_stream_ingest_resumes_its_own_output(spark, posts, scratch):
+    posts.write.parquet(f"{scratch}/in/posts.parquet")
+    for _ in range(2):
+        assert sj.stream_ingest(spark, f"{scratch}/in", f"{scratch}/out").count() == posts.count()
 
 
 def test_stream_clean_drops_ids_seen_before_a_restart(spark, scratch):
