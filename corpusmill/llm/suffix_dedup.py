@@ -8,7 +8,11 @@ equal anchors, so runs are dealt by anchor, and all suffixes that may be equal m
 task.  There their hashes are sorted, and a suffix that also occurs in an earlier
 document marks its bytes for removal.
 
-Runs are sent in compressed blocks; texts are joined only once, with the marks.
+Most anchors occur in a single document, and their runs need not travel.  A first pass
+sends anchor hashes alone and sets the bits of those that two documents share, in a
+table of fixed size.  A bit may be set for other anchors too, which costs some transfer
+but changes no result.  Runs are sent in compressed blocks; texts are joined only once,
+with the marks.
 """
 
 from __future__ import annotations
@@ -27,8 +31,9 @@ from corpusmill.session import checkpointed
 
 LENGTH = 50
 ANCHOR = 16
-SLICE_BYTES = 4 << 20
-PART_BYTES = 6 << 20
+SLICE_BYTES = 2 << 20
+PART_BYTES = 3 << 20
+FILTER_BITS = 27
 POSITION_BITS = np.uint64(25)
 
 
@@ -62,7 +67,63 @@ def _gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(int(sizes.sum())) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
+def shared_anchors(docs: DataFrame, parts: int, length: int) -> np.ndarray:
+    """Bit table, by the first ``FILTER_BITS`` bits of their hashes, of the anchors that two documents share."""
+    sections = 64
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_slices(batch["text"], SLICE_BYTES):
+                anchors, first, _ = suffix_runs(data, offsets, length)
+                doc = np.searchsorted(offsets, first, side="right").astype(np.uint64)
+                # Once per document: the document is mixed in to find repeats, then taken out again.
+                salt = doc * np.uint64(0x9E3779B97F4A7C15)
+                anchors = np.sort(anchors[np.unique(anchors ^ salt, return_index=True)[1]]) >> np.uint64(16)
+                bounds = np.searchsorted(anchors, np.arange(parts + 1) * ((1 << 48) / parts))
+                bounds[-1] = len(anchors)
+                blocks = [anchors[a:b].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes() for a, b in zip(bounds, bounds[1:])]
+                yield pa.RecordBatch.from_pydict({"part": np.arange(parts, dtype=np.int32), "block": pa.array(blocks, pa.binary())})
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, held, part = np.zeros(1 << FILTER_BITS >> 3, np.uint8), [], None
+
+        def add() -> None:
+            raw = np.zeros((sum(map(len, held)) // 6, 8), np.uint8)
+            raw[:, :6] = np.frombuffer(b"".join(held), np.uint8).reshape(-1, 6)
+            found = np.sort(raw.view("<u8").ravel())
+            bits = found[1:][found[1:] == found[:-1]] >> np.uint64(48 - FILTER_BITS)
+            np.bitwise_or.at(table, (bits >> np.uint64(3)).astype(np.int64), (1 << (bits & np.uint64(7))).astype(np.uint8))
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                if held and row["part"] != part:
+                    add()
+                    held = []
+                part = row["part"]
+                held.append(row["block"])
+        if held:
+            add()
+        cut = np.array_split(table, sections)
+        some = [k for k, c in enumerate(cut) if c.any()]
+        yield pa.RecordBatch.from_pydict(
+            {"section": pa.array(some, pa.int32()), "bits": pa.array([cut[k].tobytes() for k in some], pa.binary())}
+        )
+
+    def merge(key: tuple, rows: pa.Table) -> pa.Table:
+        tables = [np.frombuffer(b.as_py(), np.uint8) for b in rows["bits"]]
+        return pa.table({"section": pa.array([key[0].as_py()], pa.int32()), "bits": [np.bitwise_or.reduce(tables).tobytes()]})
+
+    sent = docs.mapInArrow(send, "part int, block binary").repartition("part").sortWithinPartitions("part")
+    marked = sent.mapInArrow(mark, "section int, bits binary")
+    # One row per section: the table's size is fixed, whatever the corpus.
+    merged = marked.groupBy("section").applyInArrow(merge, "section int, bits binary").collect()
+    sizes = [len(c) for c in np.array_split(np.zeros(1 << FILTER_BITS >> 3, np.uint8), sections)]
+    found = {r["section"]: bytes(r["bits"]) for r in merged}
+    return np.frombuffer(b"".join(found.get(k, bytes(n)) for k, n in enumerate(sizes)), np.uint8)
+
+
 def _send_runs(docs: DataFrame, parts: int, length: int) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(shared_anchors(docs, parts, length))
     schema = pa.schema([("part", pa.int32()), ("runs", pa.int32()), ("size", pa.int64()), ("block", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,6 +131,9 @@ def _send_runs(docs: DataFrame, parts: int, length: int) -> DataFrame:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for row, data, offsets in text_slices(batch["text"], SLICE_BYTES):
                 anchors, first, count = suffix_runs(data, offsets, length)
+                bits = anchors >> np.uint64(64 - FILTER_BITS)
+                known = (shared.value[(bits >> np.uint64(3)).astype(np.int64)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1
+                anchors, first, count = (x[known > 0] for x in (anchors, first, count))
                 part = (anchors % np.uint64(parts)).astype(np.int64)
                 order = np.lexsort((anchors, part))
                 part, first, count = part[order], first[order], count[order]
