@@ -13,7 +13,8 @@ funnelling the corpus through one task:
 Only the bucket totals (a bounded number of small rows) are ever seen by a
 single task.  Buckets are balanced because they come from quantiles of a unique
 key; when a corpus needs more than 1,024 buckets, each quantile range is cut
-into equal-width sub-ranges.
+into equal-width sub-ranges.  Keys that are not numbers have no quantiles; their
+rows are range-partitioned by Spark and stored with the number of their range.
 """
 
 from __future__ import annotations
@@ -26,13 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpusmill.config import ACCUMULATION, MICRO_BATCH, SEED, SHARD_BYTES
-from corpusmill.functions.text import char_count, seeded_hash
+from corpusmill.functions.text import seeded_hash
+from corpusmill.session import checkpointed
 
 ROWS_PER_BUCKET = 1_000_000
 BYTES_PER_BUCKET = 256 * 1024 * 1024
 COARSE_BUCKETS = 1024
 MAX_BUCKETS = 1 << 20
-MAX_ORDERED_PARTITIONS = 100_000
 QUANTILE_ACCURACY = 10_000
 
 
@@ -67,7 +68,7 @@ def _range_plan(
     quantiles.  Up to 1,024 buckets are quantile
     ranges, found by a balanced comparison tree over literal boundaries, so the
     expression stays inside generated code.  Beyond that each quantile range is
-    cut into equal-width sub-ranges of a numeric key.  Nulls go to bucket -1.
+    cut into equal-width sub-ranges.  Nulls go to bucket 0, values to those from 1 on.
     """
     c = F.col(col)
     aggs = [F.count(F.lit(1)).alias("n"), F.count(c).alias("non_null"), F.min(c).alias("lo"), F.max(c).alias("hi")]
@@ -82,7 +83,7 @@ def _range_plan(
     needed = max(1, min(max_buckets, needed))
 
     def nulls_first(expr: Column) -> Column:
-        return F.when(c.isNull(), F.lit(-1).cast("long")).otherwise(expr.cast("long"))
+        return F.when(c.isNull(), F.lit(0).cast("long")).otherwise(expr.cast("long") + 1)
 
     if needed == 1:
         return n, nulls_first(F.lit(0)), 1, has_nulls
@@ -90,7 +91,7 @@ def _range_plan(
     probs = [j / coarse_count for j in range(1, coarse_count)]
     quantiles = df.agg(F.percentile_approx(c, probs, QUANTILE_ACCURACY).alias("q")).first()["q"] or []
     quantiles = [q for q in quantiles if q is not None]
-    if needed <= COARSE_BUCKETS or not isinstance(row["lo"], (int, float)):
+    if needed <= COARSE_BUCKETS:
         bounds = sorted(set(quantiles))
         return n, nulls_first(_search_tree(c, bounds, 0, len(bounds))), len(bounds) + 1, has_nulls
     bounds = sorted(set(quantiles))
@@ -113,7 +114,7 @@ def range_bucket(
     weight: Column | None = None,
     weight_per_bucket: int | None = None,
 ) -> tuple[int, Column]:
-    """``(row_count, bucket_expression)`` for contiguous, balanced ranges of ``col``.
+    """``(row_count, bucket_expression)`` for contiguous, balanced ranges of the numeric ``col``.
 
     The bucket expression is non-decreasing in ``col`` and built from literals
     only, so it gives the same bucket for a row however the input is partitioned.
@@ -122,6 +123,32 @@ def range_bucket(
     return n, expr
 
 
+def _stored_ranges(
+    df: DataFrame,
+    order_cols: list[str],
+    rows_per_bucket: int,
+    weight: Column | None = None,
+    weight_per_bucket: int | None = None,
+) -> tuple[DataFrame, Column, int]:
+    """``df`` cut into ranges of any sortable key: the stored rows, their bucket and the number of buckets.
+
+    Spark samples the range bounds; storing the rows fixes them, so that every later
+    job sees the same buckets.
+    """
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.lit(0) if weight is None else weight).alias("w")).first()
+    needed = max(1, math.ceil(row["n"] / max(1, rows_per_bucket)))
+    if weight_per_bucket:
+        needed = max(needed, math.ceil(int(row["w"] or 0) / weight_per_bucket))
+    if needed == 1:
+        return df, F.lit(0).cast("long"), 1
+    ranged = df.repartitionByRange(needed, *order_cols).withColumn("_range", F.spark_partition_id().cast("long"))
+    return checkpointed(ranged, "ranges"), F.col("_range"), needed
+
+
+def _is_numeric(df: DataFrame, col: str) -> bool:
+    return isinstance(df.schema[col].dataType, T.NumericType)
+
+
 def _within_bucket(tagged: DataFrame, order_cols: list[str], names: list[str]) -> DataFrame:
     before_row = Window.partitionBy("_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     return tagged.select(
@@ -179,55 +206,59 @@ def with_prefix_sums(
     """Add, for each named value, its sum over all rows strictly before the row.
 
     ``bucket`` must be non-decreasing along ``order_by``.  By default it is a
-    range of the first order column (see :func:`range_bucket`): the bucket totals
-    (at most ``max_buckets`` rows) are collected, prefix-summed and broadcast
-    back, so the final plan reads the input once.  A caller-supplied bucket may
-    have any number of values: up to ``MAX_BUCKETS`` totals are collected and
-    broadcast the same way, checked by a bounded fetch; beyond that they are
-    prefix-summed by a Spark window and joined back.  Ties in
-    ``order_by`` are broken arbitrarily but consistently within one evaluation.
-
-    With ``ordered_partitions`` (default buckets only) the rows are
-    range-partitioned by bucket, so partition numbers follow the order and a
-    writer fed from this frame emits files whose names sort in order.
-    ``bucket_weight`` sizes buckets by a per-row weight (bytes of payload, say)
-    as well as by rows.
+    range of the first order column (see :func:`range_bucket`), or of all of them
+    where the first is not a number: the bucket totals are collected, prefix-summed
+    and broadcast back.  A caller-supplied bucket may have any number of values.  Up
+    to ``MAX_BUCKETS`` totals are collected and broadcast the same way; more are
+    prefix-summed by this function in turn and joined back.  Ties in ``order_by`` are
+    broken arbitrarily but consistently within one evaluation.
+
+    With ``ordered_partitions`` (default buckets only) every bucket is a partition
+    of its own, numbered in order, so a writer fed from this frame emits files whose
+    names sort in order.  ``bucket_weight`` sizes buckets by a per-row weight (bytes
+    of payload, say) as well as by rows.
     """
     order_cols = _as_list(order_by)
     names = list(values)
+    columns = df.columns
     bounded = bucket is None
     single = False
-    if bounded:
+    if bounded and _is_numeric(df, order_cols[0]):
         _, bucket, n_buckets, has_nulls = _range_plan(
             df, order_cols[0], rows_per_bucket, max_buckets, bucket_weight, weight_per_bucket
         )
         single = n_buckets == 1 and not has_nulls
+    elif bounded:
+        df, bucket, n_buckets = _stored_ranges(df, order_cols, rows_per_bucket, bucket_weight, weight_per_bucket)
+        single = n_buckets == 1
     tagged = df.withColumn("_bucket", bucket)
     for name in names:
         tagged = tagged.withColumn(f"_v_{name}", values[name].cast("long"))
     if single:
         within = _within_bucket(tagged, order_cols, names)
-        return within.select(*df.columns, *[F.col(f"_w_{n}").alias(n) for n in names])
+        return within.select(*columns, *[F.col(f"_w_{n}").alias(n) for n in names])
     if bounded:
         totals = _bucket_totals(tagged, names)
         offsets = _offsets_frame(df.sparkSession, _prefix_offsets(totals, names), names)
         if ordered_partitions:
-            tagged = tagged.repartitionByRange(max(1, min(len(totals), MAX_ORDERED_PARTITIONS)), "_bucket")
+            # The window keeps this layout only if it partitions by the very same column.
+            tagged = tagged.withColumn("_bucket", F.col("_bucket").cast("int")).repartitionById(n_buckets + 1, "_bucket")
     else:
-        totals = tagged.groupBy("_bucket").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
-        head = totals.limit(MAX_BUCKETS + 1).collect()
-        if len(head) <= MAX_BUCKETS:
-            ordered = sorted(head, key=lambda r: _sort_key(r["_bucket"]))
-            bucket_type = tagged.schema["_bucket"].dataType
-            offsets = _offsets_frame(df.sparkSession, _prefix_offsets(ordered, names), names, bucket_type)
-        else:
-            before_bucket = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            offsets = totals.select(
-                "_bucket",
-                *[F.coalesce(F.sum(f"_t_{n}").over(before_bucket), F.lit(0)).alias(f"_o_{n}") for n in names],
-            )
+        offsets = _caller_offsets(tagged, names, rows_per_bucket)
     joined = _within_bucket(tagged, order_cols, names).join(offsets, "_bucket")
-    return joined.select(*df.columns, *[(F.col(f"_o_{n}") + F.col(f"_w_{n}")).alias(n) for n in names])
+    return joined.select(*columns, *[(F.col(f"_o_{n}") + F.col(f"_w_{n}")).alias(n) for n in names])
+
+
+def _caller_offsets(tagged: DataFrame, names: list[str], rows_per_bucket: int) -> DataFrame:
+    """Prefix offsets of buckets whose number is unknown; the totals are stored, so the rows are read once."""
+    sums = [F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names]
+    totals = checkpointed(tagged.groupBy("_bucket").agg(*sums), "bucket-totals")
+    if totals.count() <= MAX_BUCKETS:
+        ordered = sorted(totals.collect(), key=lambda r: _sort_key(r["_bucket"]))
+        return _offsets_frame(tagged.sparkSession, _prefix_offsets(ordered, names), names, tagged.schema["_bucket"].dataType)
+    before = {f"_o_{n}": F.coalesce(F.col(f"_t_{n}"), F.lit(0)) for n in names}
+    summed = with_prefix_sums(totals.withColumnRenamed("_bucket", "_key"), "_key", before, rows_per_bucket=rows_per_bucket)
+    return summed.select(F.col("_key").alias("_bucket"), *before)
 
 
 def with_position(
@@ -252,11 +283,14 @@ def nth_smallest(
     ``rows_per_bucket`` values.  The single column is persisted for the three
     small jobs, so a costly filter in ``df`` is evaluated once.
     """
-    values = df.select(col).filter(F.col(col).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    held = values = df.select(col).filter(F.col(col).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        total, bucket = range_bucket(values, col, rows_per_bucket, max_buckets)
-        if n <= 0 or total < n:
+        if n <= 0 or values.count() < n:
             return None
+        if _is_numeric(df, col):
+            _, bucket = range_bucket(values, col, rows_per_bucket, max_buckets)
+        else:
+            values, bucket, _ = _stored_ranges(values, [col], rows_per_bucket)
         counts = values.groupBy(bucket.alias("b")).count().orderBy("b").collect()
         running = 0
         for row in counts:
@@ -267,7 +301,7 @@ def nth_smallest(
             running += row["count"]
         return None
     finally:
-        values.unpersist()
+        held.unpersist()
 
 
 def take_first(df: DataFrame, n: int, order_by: str = "seq", **bucket_options) -> DataFrame:
@@ -286,7 +320,21 @@ def take_first(df: DataFrame, n: int, order_by: str = "seq", **bucket_options) -
 
 
 def take_first_matching(df: DataFrame, predicate: Column, n: int, order_by: str = "seq", **bucket_options) -> DataFrame:
-    """The first ``n`` rows in ``order_by`` order among those passing ``predicate``."""
+    """The first ``n`` rows in ``order_by`` order among those passing ``predicate``.
+
+    The predicate is tested on a range at the start of the order, which grows until
+    enough rows pass; the order column alone tells where a range ends.  Rows far
+    behind the last result are never tested, however large the corpus is.
+    """
+    if n <= 0:
+        return df.limit(0)
+    reach = 2 * n
+    while (end := nth_smallest(df, order_by, reach, **bucket_options)) is not None:
+        passing = df.filter(F.col(order_by) <= F.lit(end)).filter(predicate)
+        cutoff = nth_smallest(passing, order_by, n, **bucket_options)
+        if cutoff is not None:
+            return df.filter(F.col(order_by) <= F.lit(cutoff)).filter(predicate)
+        reach *= 4
     return take_first(df.filter(predicate), n, order_by, **bucket_options)
 
 
@@ -366,15 +414,15 @@ def assign_batches(
     )
 
 
-def training_steps(df: DataFrame, text: str = "text", order_by: str = "seq") -> DataFrame:
+def training_steps(df: DataFrame, chars: Column | str = "chars", order_by: str = "seq") -> DataFrame:
     """Rows, characters and first and last order value per optimizer step.
 
-    Expects the columns added by :func:`assign_batches`.  One aggregation keyed by
-    step; a step holds at most ``batch * accumulation`` rows.
+    Expects the columns added by :func:`assign_batches` and the length of each text.
+    One aggregation keyed by step; a step holds at most ``batch * accumulation`` rows.
     """
     return df.groupBy("step").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(char_count(text)), F.lit(0)).cast("long").alias("chars"),
+        F.coalesce(F.sum(chars), F.lit(0)).cast("long").alias("chars"),
         F.min(order_by).alias("first_seq"),
         F.max(order_by).alias("last_seq"),
     )

@@ -117,17 +117,16 @@ def split_leakage(df: DataFrame, key: str = "id", split: str = "split") -> DataF
 def split_leakage_by_text(df: DataFrame, text: str = "text", key: str = "id", split: str = "split") -> DataFrame:
     """Texts held by rows in more than one split, with the number of splits and distinct keys.
 
-    Rows are grouped by the SHA-256 digest of the text; the text itself is carried
-    along once per group.
+    Rows are grouped by the SHA-256 digest of the text alone; only the texts that leak
+    are fetched afterwards.  ``df`` is read twice, so it should be a stored table.
     """
-    return (
-        df.select(F.unhex(F.sha2(F.col(text), 256)).alias("_digest"), text, key, split)
+    digest = F.unhex(F.sha2(F.col(text), 256))
+    leaking = (
+        df.select(digest.alias("_digest"), key, split)
         .groupBy("_digest")
-        .agg(
-            F.any_value(text).alias(text),
-            F.bit_or(_split_mask(split)).alias("_mask"),
-            F.count_distinct(key).alias("ids"),
-        )
-        .select(text, F.bit_count("_mask").cast("int").alias("splits"), "ids")
+        .agg(F.bit_or(_split_mask(split)).alias("_mask"), F.count_distinct(key).alias("ids"))
+        .select("_digest", F.bit_count("_mask").cast("int").alias("splits"), "ids")
         .filter(F.col("splits") >= 2)
     )
+    held = df.select(digest.alias("_digest"), text).join(leaking, "_digest")
+    return held.groupBy("_digest", "splits", "ids").agg(F.any_value(text).alias(text)).select(text, "splits", "ids")

@@ -26,6 +26,7 @@ from corpusmill.functions.text import (
     is_blank,
     split_by_key_hash,
 )
+from corpusmill.session import checkpointed
 
 QUANTILES = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
@@ -53,13 +54,25 @@ def key_summary(
     The first non-blank row is the one with the lowest ``order_by``; its token
     estimate decides whether the key survives the length filter.
     """
+    return df.groupBy(*group_by, key).agg(*_summary(profile, text, order_by))
+
+
+def _summary(profile: Profile, text: str, order_by, suffix: str = "") -> list[Column]:
     non_blank = ~is_blank(text, profile.whitespace)
     tokens = estimate_tokens(text, profile.whitespace, profile.factor)
-    return df.groupBy(*group_by, key).agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(non_blank).alias("non_blank_rows"),
-        F.min_by(tokens, F.when(non_blank, _order_value(order_by))).alias("first_tokens"),
-    )
+    return [
+        F.count(F.lit(1)).alias(f"raw_rows{suffix}"),
+        F.count_if(non_blank).alias(f"non_blank_rows{suffix}"),
+        F.min_by(tokens, F.when(non_blank, _order_value(order_by))).alias(f"first_tokens{suffix}"),
+    ]
+
+
+def key_summaries(df: DataFrame, profiles, key: str = "id", text: str = "text", order_by="seq") -> list[DataFrame]:
+    """:func:`key_summary` under each of several profiles, from one stored pass over the texts."""
+    aggs = [c for i, profile in enumerate(profiles) for c in _summary(profile, text, order_by, f"_{i}")]
+    stored = checkpointed(df.groupBy(key).agg(*aggs), "key-summaries")
+    names = ("raw_rows", "non_blank_rows", "first_tokens")
+    return [stored.select(key, *[F.col(f"{n}_{i}").alias(n) for n in names]) for i in range(len(profiles))]
 
 
 def _kept(profile: Profile) -> Column:

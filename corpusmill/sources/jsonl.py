@@ -20,6 +20,7 @@ RECORD_FIELDS = ("id", "text", "created")
 RECORD_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name in RECORD_FIELDS])
 CORRUPT = "corrupt"
 LINES_PER_BLOCK = 100_000
+FILE_ORDER = ("file", "block_start", "line_order")
 
 
 def _schema_with_corrupt(schema: T.StructType) -> T.StructType:
@@ -164,16 +165,25 @@ def read_corpus_files(
             F.lit(None).cast("string").alias(CORRUPT),
         )
     elif fmt == "json":
-        lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
-        ordered = lines.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("line_order"),
-            F.col("value").alias("line"),
-        )
-        records = parse_json_records(ordered, "line", ("file", "block_start", "line_order"))
+        records = scan_records(spark, folder)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
+    return number_records(records).select("pos", "file", "id", "text", "created", CORRUPT)
+
+
+def scan_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of all JSON Lines files under ``folder``, with :data:`FILE_ORDER` giving their order."""
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    ordered = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("line_order"),
+        F.col("value").alias("line"),
+    )
+    return parse_json_records(ordered, "line", FILE_ORDER)
+
+
+def number_records(records: DataFrame, out: str = "pos") -> DataFrame:
+    """``records`` of :func:`scan_records` with their gap-free position over all files."""
     bucket = F.struct(F.col("file"), F.col("block_start"))
-    positioned = with_position(records, ["file", "block_start", "line_order"], bucket=bucket)
-    return positioned.select("pos", "file", "id", "text", "created", CORRUPT)
+    return with_position(records, list(FILE_ORDER), out, bucket=bucket)

@@ -8,13 +8,14 @@ reader that requires the marker sees all of an export or none of it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpusmill.config import SHARD_BYTES
 from corpusmill.functions.text import json_line, line_bytes
 from corpusmill.operators.order import BYTES_PER_BUCKET, assign_shards
+from corpusmill.session import checkpointed
 
 MIB = 1024 * 1024
 
@@ -55,27 +56,27 @@ def export_shards(
     """Export records as JSON Lines shards of about ``target_bytes``, in order, all or nothing.
 
     Returns the shard assignment (``order_by``, ``shard`` and the fields) and a
-    report of the records and bytes found on storage after the commit.
-
-    The records cross the network once: they are range-partitioned by contiguous
-    buckets of ``order_by``, numbered by running size inside each bucket, and
-    written from there to ``<path>/shard=<n>/``, each task writing its lines in
-    order.  A shard that straddles two buckets is held by two files whose names
-    sort in order, so reading a shard's files by name and their lines in turn
-    gives the records in order.
+    report of the records and bytes written.  Fields are strings or numbers.
+
+    Records are turned into JSON once and stored in the work folder with their size;
+    everything after that reads the stored lines.  They cross the network once: each
+    contiguous bucket of ``order_by`` is a partition, numbered by running size and
+    written to ``<path>/shard=<n>/`` in order.  A shard that straddles two buckets is
+    held by two files whose names sort in order, so reading a shard's files by name
+    and their lines in turn gives the records in order.
     """
-    lines = df.select(order_by, *fields).withColumn("_line", json_line(*fields))
-    lines = lines.withColumn("_bytes", line_bytes("_line"))
-    # Buckets are sized from the raw field bytes, a cheap stand-in for the line
-    # size that spares one JSON serialisation pass; only the bucket totals, and
-    # so the shard numbers, use the exact line bytes.
-    approx = sum(F.coalesce(F.octet_length(F.col(f).cast("string")), F.lit(0)) for f in fields) + F.lit(16)
-    options = {"bucket_weight": approx, "weight_per_bucket": BYTES_PER_BUCKET, **bucket_options}
+    lines = df.select(order_by, json_line(*fields).alias("_line"))
+    lines = checkpointed(lines.withColumn("_bytes", line_bytes("_line")), "lines")
+    options = {"bucket_weight": F.col("_bytes"), "weight_per_bucket": BYTES_PER_BUCKET, **bucket_options}
     assigned = assign_shards(lines, order_by, "_bytes", target_bytes, ordered_partitions=True, **options)
-    out = assigned.sortWithinPartitions("shard", order_by)
+    written = Observation()
+    counted = assigned.observe(written, F.count(F.lit(1)).alias("records"), F.sum("_bytes").alias("bytes"))
+    out = counted.sortWithinPartitions("shard", order_by)
     out.select("shard", "_line").write.mode("errorifexists").partitionBy("shard").text(path)
-    report = manifest_totals(df.sparkSession, path)
-    return assigned.select(order_by, "shard", *fields), report
+    records, size = (int(written.get.get(k) or 0) for k in ("records", "bytes"))
+    record = F.from_json("_line", df.select(*fields).schema, {"maxStringLen": str(2**31 - 1)}).alias("_record")
+    shards = assigned.select(order_by, "shard", record).select(order_by, "shard", "_record.*")
+    return shards, {"records": records, "bytes": size, "mib": size / MIB}
 
 
 def output_manifest(spark: SparkSession, path: str) -> DataFrame:

@@ -204,10 +204,10 @@ def funnel_streams(
     kept = in_token_range(estimate_tokens(text, ws, profile.factor), profile.min_tokens, profile.max_tokens)
     dedup = (
         stream_factory()
-        .select(key, text)
         .filter(~is_blank(text, ws))
+        .select(key, kept.alias("_kept"))
         .dropDuplicates([key])
-        .agg(F.count(F.lit(1)).alias("deduplicated"), F.count_if(kept).alias("kept"))
+        .agg(F.count(F.lit(1)).alias("deduplicated"), F.count_if("_kept").alias("kept"))
     )
     for name, frame in (("raw", raw), ("dedup", dedup)):
         writer = (

@@ -139,7 +139,7 @@ def test_assign_shards_bounds(posts):
 
 def test_assign_batches_steps(spark):
     df = od.with_position(spark.range(33).withColumnRenamed("id", "seq"), "seq")
-    steps = od.training_steps(od.assign_batches(df).withColumn("text", F.lit("ab")))
+    steps = od.training_steps(od.assign_batches(df).withColumn("text", F.lit("ab")), F.char_length("text"))
     got = sorted((r["step"], r["rows"], r["chars"]) for r in steps.collect())
     assert got == [(0, 16, 32), (1, 16, 32), (2, 1, 2)]
 
@@ -175,3 +175,41 @@ def test_positions_with_caller_buckets_collected_or_windowed(spark, monkeypatch,
     assert sorted(r["pos"] for r in got) == list(range(len(rows)))
     by_pos = [(r["file"], r["line_no"]) for r in sorted(got, key=lambda r: r["pos"])]
     assert by_pos == ordered
+
+
+def test_first_matches_are_found_without_testing_the_rest(spark):
+    df = spark.range(0, 100_000, 1, 8).withColumnRenamed("id", "seq")
+    even = F.when(F.col("seq") > 5000, F.raise_error(F.lit("read too far"))).otherwise(F.col("seq") % 3 == 0)
+    got = [r["seq"] for r in od.take_first_matching(df, even.cast("boolean"), 500).orderBy("seq").collect()]
+    assert got == list(range(0, 1500, 3))
+
+
+@pytest.mark.parametrize("n", [1, 4, 5])
+def test_first_matches_when_few_rows_pass(spark, n):
+    df = spark.range(0, 5000, 1, 4).withColumnRenamed("id", "seq")
+    got = od.take_first_matching(df, F.col("seq") % 1200 == 1199, n, rows_per_bucket=300)
+    assert sorted(r["seq"] for r in got.collect()) == [1199, 2399, 3599, 4799][:n]
+
+
+def test_positions_by_a_text_key_use_many_tasks(spark):
+    keys = [f"k{i * 7919 % 5000:05d}" for i in range(5000)] + [None]
+    df = spark.createDataFrame([(k,) for k in keys], "name string").repartition(5)
+    numbered = od.with_position(df, "name", rows_per_bucket=100)
+    assert numbered.select(F.col("name"), "pos").orderBy("pos").collect() == [(k, i) for i, k in enumerate([None, *sorted(keys[:-1])])]
+    assert od.nth_smallest(df, "name", 1234, rows_per_bucket=100) == "k01233"
+
+
+def test_many_bucket_totals_are_summed_in_parallel(spark, monkeypatch, capsys):
+    monkeypatch.setattr(od, "MAX_BUCKETS", 10)
+    df = spark.range(0, 3000, 1, 6).select(F.format_string("f%02d", F.expr("id div 50")).alias("file"), "id")
+    numbered = od.with_position(df, ["file", "id"], bucket=F.struct("file"), rows_per_bucket=7)
+    numbered.explain()
+    assert "SinglePartition" not in capsys.readouterr().out
+    assert all(r["id"] == r["pos"] for r in numbered.collect())
+
+
+def test_texts_in_several_splits_are_found(spark):
+    rows = [("a", "same", "train"), ("b", "same", "val"), (None, "same", "test"), ("c", "own", "train"), ("d", "own", "train")]
+    rows += [(None, "pair", "test"), ("e", "pair", "train"), ("e", "pair", "train")]
+    df = spark.createDataFrame(rows, "id string, text string, split string")
+    assert sorted(map(tuple, sp.split_leakage_by_text(df).collect())) == [("pair", 2, 1), ("same", 3, 2)]

@@ -44,8 +44,8 @@ def test_sharded_export_round_trip(spark, posts, scratch):
     assert report["records"] == len(expected)
     sizes = sum(os.path.getsize(f) for d in shard_dirs for f in glob.glob(f"{d}/part-*"))
     assert report["bytes"] == sizes
-    by_seq = {r["seq"]: r["shard"] for r in assigned.collect()}
-    assert len(by_seq) == len(expected)
+    returned = assigned.orderBy("seq").collect()
+    assert [(r["id"], r["text"], r["created"]) for r in returned] == expected
 
 
 def test_export_refuses_existing_folder(spark, posts, scratch):

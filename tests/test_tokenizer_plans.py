@@ -136,7 +136,8 @@ def test_shard_export_moves_records_once(spark):
     lines = posts.withColumn("_line", json_line("id", "text", "created")).withColumn("_bytes", line_bytes("_line"))
     assigned = assign_shards(lines, "seq", "_bytes", 100_000, ordered_partitions=True, rows_per_bucket=100)
     plan = _plan(assigned.sortWithinPartitions("shard", "seq").select("shard", "_line"))
-    assert plan.count("Arguments: rangepartitioning(") == 1
+    assert plan.count("Arguments: shufflepartitionidpassthrough(") == 1
+    assert "rangepartitioning(" not in plan
     assert "hashpartitioning(" not in plan
     assert "BroadcastExchange" in plan
 
@@ -165,3 +166,12 @@ def _job_names():
 def test_jobs_run_without_python_on_executors(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_set("sf0.001")))
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "MapInArrow" not in plan
+
+
+def test_texts_stay_out_of_shuffles_that_only_count(spark):
+    steps = _plan(jobs.training_steps(spark, ROOT)).split("\n\n")
+    exchanges = [part for part in steps if ") Exchange\n" in part]
+    assert exchanges and not any("text#" in part for part in exchanges)
+    report = _plan(jobs.eda_report(spark, ROOT))
+    assert "ReadSchema" in report
+    assert not any("text:" in line for line in report.splitlines() if line.startswith("ReadSchema"))
