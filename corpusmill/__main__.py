@@ -1,7 +1,8 @@
 """Command-line entry: ``python -m corpusmill <command> ...``, or ``corpusmill/__main__.py`` under spark-submit.
 
 Commands read the posts table (Parquet, a ``posts.parquet`` file or folder under
-``--input``) and write under ``--output``, which must not exist yet.
+``--input``) or, with ``--format jsonl``, all JSON Lines files under ``--input``, in the
+order of their paths.  They write under ``--output``, which must not exist yet.
 
     preprocess   clean, template and split; write the splits and statistics
     ingest       export id/text/created JSON Lines shards of about 50 MiB
@@ -20,6 +21,7 @@ from pyspark.sql import SparkSession
 from corpusmill.config import CLUSTER, LOCAL, SAMPLE_RECORDS, SHARD_BYTES
 from corpusmill.operators import stats as st
 from corpusmill.plans import pipelines as pl
+from corpusmill.sources.jsonl import number_records, scan_records
 from corpusmill.sources.sinks import write_jsonl
 from corpusmill.sources.tables import read_posts
 
@@ -29,7 +31,8 @@ def _parser() -> argparse.ArgumentParser:
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("preprocess", "ingest", "training", "report", "funnel"):
         cmd = sub.add_parser(name)
-        cmd.add_argument("--input", required=True, help="folder holding posts.parquet")
+        cmd.add_argument("--input", required=True, help="folder holding posts.parquet or JSON Lines files")
+        cmd.add_argument("--format", choices=("posts", "jsonl"), default="posts")
         if name != "funnel":
             cmd.add_argument("--output", required=True, help="new folder for the results")
         if name in ("preprocess", "funnel"):
@@ -48,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"corpusmill-{args.command}").getOrCreate()
-    posts = read_posts(spark, args.input)
+    posts = read_posts(spark, args.input) if args.format == "posts" else number_records(scan_records(spark, args.input), "seq")
     profile = LOCAL if getattr(args, "profile", "cluster") == "local" else CLUSTER
     profile = profile.with_options(limit=getattr(args, "limit", None))
     if args.command == "preprocess":

@@ -172,6 +172,8 @@ def run_preprocess(
     ``stats_layout="long"`` writes seven (metric, value) rows; ``"wide"`` one
     object with stage counts, split sizes and token statistics.  The default is
     long for an exact mean and wide for a floored one, as the two runs report.
+    With the long layout ``<out_root>/token_stats/`` holds the least, greatest and mean
+    token estimate after deduplication.
     """
     spark = df.sparkSession
     method = split or profile.split
@@ -200,6 +202,10 @@ def run_preprocess(
     layout = stats_layout or ("long" if profile.mean == "exact" else "wide")
     if layout == "long":
         stats = spark.createDataFrame(list(zip(FUNNEL_METRICS, values)), "metric string, value bigint")
+        mean = got["token_sum"] / values[2] if values[2] else None
+        tokens = [(got.get("min_tokens"), got.get("max_tokens"), mean)]
+        tokens = spark.createDataFrame(tokens, "min_tokens int, max_tokens int, avg_tokens double")
+        write_stats(tokens, f"{out_root}/token_stats")
     else:
         dedup = values[2]
         mean = int(got["token_sum"]) // dedup if dedup and got.get("token_sum") is not None else None
@@ -238,17 +244,16 @@ def eda_report(df: DataFrame, key: str = "id", text: str = "text", order_by="seq
     ``figure`` is ``stage_counts`` (cluster funnel), ``split_sizes`` (the local
     run's exact split, with percentages), ``token_histogram`` (50 bins of kept
     cluster estimates) or ``token_center`` (their mean and median).  Columns:
-    figure, label, value, percent, lower, upper.
+    figure, label, value, percent, lower, upper.  The texts are read once.
     """
-    summary = st.key_summary(df, CLUSTER, key, text, order_by)
+    summary, local = st.key_summaries(df, (CLUSTER, LOCAL), key, text, order_by)
     wide = st.funnel_counts(summary, CLUSTER, key)
     stages = st.funnel_long(wide).filter(F.col("metric") < F.lit("05")).select(
         F.lit("stage_counts").alias("figure"),
         F.col("metric").alias("label"),
         F.col("value").cast("double").alias("value"),
     )
-    local_wide = funnel_wide(df, LOCAL, key, text, order_by)
-    splits = st.split_distribution(local_wide, "kept", LOCAL.weights).select(
+    splits = st.split_distribution(st.funnel_counts(local, LOCAL, key), "kept", LOCAL.weights).select(
         F.lit("split_sizes").alias("figure"),
         F.col("split").alias("label"),
         F.col("records").cast("double").alias("value"),
