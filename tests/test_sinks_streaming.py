@@ -250,3 +250,14 @@ def test_stream_clean_with_a_long_dedup_horizon_matches_full_dedup(spark, scratc
     ids = [r["id"] for r in spark.read.schema(sj.CLEAN_SCHEMA).json(f"{scratch}/out").collect()]
     assert len(ids) == len(set(ids))
     assert set(ids) == full
+
+
+def test_exports_of_nothing_and_of_unnumbered_records(spark, scratch):
+    schema = "seq long, id string, text string, created string"
+    none, report = sk.export_shards(spark.createDataFrame([], schema), f"{scratch}/none")
+    assert none.count() == 0 and report == {"records": 0, "bytes": 0, "mib": 0.0}
+    # made-up records, two of them without a place in the order
+    rows = [(None, "a", None, "x"), (7, "b", 'quote " and \n line', None), (None, None, "", "y"), (3, "c", " é", "z")]
+    some, report = sk.export_shards(spark.createDataFrame(rows, schema), f"{scratch}/some", target_bytes=40, rows_per_bucket=1)
+    assert report["records"] == 4
+    assert {tuple(r)[:1] + tuple(r)[2:] for r in some.collect()} == set(rows)
