@@ -32,6 +32,7 @@ TRAIN_PROMPT_PREFIX = "Below is a tech support question. Write a helpful respons
 TRAIN_PROMPT_SUFFIX = "\n\n### Answer:\n"
 EVAL_PROMPT_PREFIX = "Below is a tech support question. Write a clear and helpful response.\n\n### Question:\n"
 EVAL_PROMPT_SUFFIX = "\n\n### Answer:"
+QUESTION_HEADING = "### Question:"
 
 TOKENS_PER_WORD = "1.3"
 MIN_TOKENS = 10

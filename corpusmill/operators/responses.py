@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.config import COMPLETION_CHARS
-from corpusmill.functions.text import extract_completion, format_eval_prompt
+from corpusmill.config import COMPLETION_CHARS, QUESTION_HEADING
+from corpusmill.functions.text import char_count, extract_completion, format_eval_prompt, is_blank
 
 
 def eval_prompts(questions: DataFrame, key: str = "question_id", question: str = "question") -> DataFrame:
@@ -72,3 +72,30 @@ def compare_responses(
             F.max(F.when(F.col("model") == F.lit(after), completion)).alias("tuned_completion"),
         )
     )
+
+
+def evaluation_report(responses: DataFrame, questions: DataFrame, key: str = "question_id", category: str = "category") -> DataFrame:
+    """How the answers of each model look per question category.
+
+    Counts distinct questions, responses, ``blank`` completions (null, empty or white
+    space) and ``run_on`` ones, which go on to ask a further question, and averages the
+    completions' code points.  Exact repeats count once; responses to unknown questions
+    are left out.  Responses are first summed up per question, where the join has
+    already brought them together, so texts never travel to a category's task.
+    """
+    asked = questions.select(key, category, format_eval_prompt("question").alias("prompt"))
+    answered = responses.dropDuplicates().join(asked, key)
+    completion = extract_completion("response", "prompt", 2**31 - 1)
+    answers = answered.select(key, category, "model", completion.alias("completion"))
+    per_question = answers.groupBy(key, category, "model").agg(
+        F.count("*").alias("responses"),
+        F.count_if(is_blank("completion", "unicode")).alias("blank"),
+        F.count_if(F.contains("completion", F.lit(QUESTION_HEADING))).alias("run_on"),
+        F.count("completion").alias("completions"),
+        F.sum(char_count("completion")).alias("chars"),
+    )
+    return per_question.groupBy(category, "model").agg(
+        F.count("*").alias("questions"),
+        *[F.sum(c).alias(c) for c in ("responses", "blank", "run_on")],
+        F.try_divide(F.sum("chars"), F.sum("completions")).alias("mean_chars"),
+    )

@@ -5,7 +5,7 @@
     drop blank -> keep first row per id -> trim -> estimate tokens
     -> keep 10..512 -> prompt template -> 80/10/10 split
 
-The only shuffle over corpus rows is the dedup (a hash aggregation with a
+The only shuffle over corpus rows is the dedup (an aggregation with a
 map-side partial step); every other step is a projection or filter that Spark
 fuses into the scan and aggregation stages.  ``run_preprocess`` writes the splits
 and the seven stage counts.
@@ -13,7 +13,7 @@ and the seven stage counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.config import (
@@ -41,6 +41,7 @@ from corpusmill.operators.clean import project_records
 from corpusmill.operators.order import take_first, take_first_matching
 from corpusmill.operators.split import split_by_key, split_exact, split_random
 from corpusmill.session import checkpointed
+from corpusmill.sources.jsonl import FILE_ORDER, scan_records
 from corpusmill.sources.sinks import export_shards, manifest_totals, write_ordered_jsonl, write_splits, write_stats
 
 
@@ -216,7 +217,25 @@ def run_preprocess(
             "max_tokens int",
         )
     write_stats(stats, f"{out_root}/stats")
-    return {"data": data_path, "stats": f"{out_root}/stats", "funnel": dict(zip(FUNNEL_METRICS, values))}
+    return {"data": data_path, "stats": f"{out_root}/stats", "token_stats": f"{out_root}/token_stats", "funnel": dict(zip(FUNNEL_METRICS, values))}
+
+
+def run_summary_row(spark: SparkSession, run: dict) -> DataFrame:
+    """Stage counts and token statistics that :func:`run_preprocess` stored in the long layout, as one row."""
+    stats = spark.read.schema("metric string, value bigint").json(run["stats"])
+    columns = [F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m.split("_", 1)[1]) for m in FUNNEL_METRICS]
+    tokens = spark.read.schema("min_tokens int, max_tokens int, avg_tokens double").json(run["token_stats"])
+    return stats.agg(*columns).join(tokens)  # one row each
+
+
+def preprocess_files(spark: SparkSession, folder: str, out_root: str, profile: Profile = CLUSTER) -> DataFrame:
+    """Clean all JSON Lines files under ``folder`` into ``out_root``; returns the run's counts and token statistics.
+
+    The first record of an id, by file path and place in the file, survives.  A line that
+    is not a JSON object counts as a record without text.
+    """
+    run = run_preprocess(scan_records(spark, folder), out_root, profile, order_by=list(FILE_ORDER), stats_layout="long")
+    return run_summary_row(spark, run)
 
 
 def prepare_training_text(

@@ -19,29 +19,31 @@ from corpusmill.operators.order import with_position
 RECORD_FIELDS = ("id", "text", "created")
 RECORD_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name in RECORD_FIELDS])
 CORRUPT = "corrupt"
+BAD_RECORD, LINE_HASH = "__bad_record", "__line_hash"
 LINES_PER_BLOCK = 100_000
 FILE_ORDER = ("file", "block_start", "line_order")
 
 
-def _schema_with_corrupt(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType(), True)])
-
-
-def _strict_record(line: str | Column, schema: str) -> Column:
+def strict_record(line: str | Column, schema: T.StructType) -> Column:
     """The one JSON object on a line, or null if the line is anything else.
 
-    The line is read as the only element of an array, so text after the object or a
-    second object counts as malformed, as do single quotes and NaN.
+    The line is read as the first element of an array whose second is the line's hash.
+    Only a line that is one whole value leaves both in their places: text after the
+    object, a second object or a stray bracket counts as malformed, as do single quotes
+    and NaN.
     """
     options = {
         "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": CORRUPT,
+        "columnNameOfCorruptRecord": BAD_RECORD,
         "allowSingleQuotes": "false",
         "allowNonNumericNumbers": "false",
     }
-    records = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<struct<{schema}>>", options)
-    only = F.get(records, F.lit(0))
-    return F.when((F.size(records) == 1) & only[CORRUPT].isNull(), only)
+    own = [T.StructField(name, T.StringType()) for name in (BAD_RECORD, LINE_HASH)]
+    line_hash = F.xxhash64(line).cast("string")
+    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{LINE_HASH}":"'), line_hash, F.lit('"}]'))
+    records = F.from_json(wrapped, T.ArrayType(T.StructType([*schema.fields, *own])), options)
+    record, last = F.get(records, F.lit(0)), F.get(records, F.lit(1))
+    return F.when((F.size(records) == 2) & record[BAD_RECORD].isNull() & (last[LINE_HASH] == line_hash), record)
 
 
 def parse_json_records(
@@ -57,9 +59,8 @@ def parse_json_records(
     other keys are ignored.  For a line that is not a JSON object every field is
     null and ``corrupt`` holds the line.
     """
-    described = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in _schema_with_corrupt(schema).fields)
     parsed = lines.filter(~is_blank(line, "unicode")).select(
-        *keep, F.col(line), _strict_record(F.col(line), described).alias("_j")
+        *keep, F.col(line), strict_record(F.col(line), schema).alias("_j")
     )
     bad = F.col("_j").isNull()
     fields = [F.col(f"_j.{f.name}").alias(f.name) for f in schema.fields]
@@ -85,7 +86,7 @@ def line_problem(line: str = "line") -> Column:
     The line is parsed once, with ``text`` read as a variant so that its JSON
     type can be told apart from its value.
     """
-    record = _strict_record(F.col(line), f"id: string, text: variant, created: string, {CORRUPT}: string")
+    record = strict_record(F.col(line), T.StructType([T.StructField("text", T.VariantType())]))
     malformed = record.isNull()
     text_kind = F.schema_of_variant(record["text"])
     missing = record["text"].isNull() | text_kind.isNull() | (text_kind != F.lit("STRING"))

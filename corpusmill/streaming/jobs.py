@@ -275,10 +275,10 @@ def stream_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).json(f"{out}/data").drop("batch")
 
 
-def stream_clean(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Clean the posts stream of ``root`` (local white-space rules); returns the stored records."""
+def stream_clean(spark: SparkSession, root: str, out: str, profile: Profile = LOCAL) -> DataFrame:
+    """Clean the posts stream of ``root`` by the white-space rules of ``profile``; returns the stored records."""
     use_rocksdb_state(spark)
-    cleaned = clean_stream(_posts_factory(spark, root)(), LOCAL)
+    cleaned = clean_stream(_posts_factory(spark, root)(), profile)
     write_clean_stream(cleaned, f"{out}/data", f"{out}/checkpoint")
     return spark.read.schema(CLEAN_SCHEMA).json(f"{out}/data").select(
         "id", "text", "total_tokens", "formatted_text", "split"
