@@ -1,17 +1,18 @@
 """Removal of personal data, and of the terms that give it away.
 
 Patterns find the protected entities: e-mail addresses, IP addresses, card numbers and
-phone numbers.  Words that stand next to an entity may reveal it even when it is
-masked.  How much word t tells about entity c is their pointwise mutual information,
-estimated from co-occurrence over the whole corpus; relative to the information
-content of c it is
+phone numbers.  Words of the documents that hold an entity may reveal it even when it is
+masked, wherever they stand.  How much word t tells about entity c is their pointwise
+mutual information, estimated from the documents of the whole corpus that hold both;
+relative to the information content of c it is
 
     disclosure = PMI(c; t) / IC(c) = 1 + log(p(c | t)) / -log(p(c))
 
 where 1 means that t never occurs without c.  Terms above ``generalise_at`` give way to a
-general word, terms above ``remove_at`` are removed.  Words that were seen with an entity in
-fewer than ``min_contexts`` different contexts are left alone: chance or a copied
-passage is no evidence.
+general word, terms above ``remove_at`` are removed, each time they occur in a document
+that holds the entity.  Two different texts with both are the least evidence; copies of one
+text show nothing, nor do so few texts that a word may well have met a frequent entity in
+all of them by chance.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.llm.expressions import let, words
+from corpusmill.llm.expressions import let
 from corpusmill.session import checkpointed
 
 KINDS = ("email", "ip", "card", "phone")
@@ -35,8 +36,9 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){1
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 TERM = r"[\p{L}\p{N}]{3,}"
 
-CONTEXT_CHARS = 60
-MIN_CONTEXTS = 3
+MIN_TEXTS = 2
+# How likely a word that has nothing to do with an entity may be to occur in documents with it only.
+CHANCE = 0.01
 GENERALISE_AT = 0.9
 REMOVE_AT = 0.97
 LABELS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "general": "[TERM]", "removed": ""}
@@ -92,53 +94,60 @@ def entities(text: Column) -> Column:
     return F.concat(*[_of_kind(text, kind) for kind in KINDS])
 
 
-def _contexts(found: DataFrame) -> DataFrame:
-    """The words around each entity: one row per occurrence, with its place in the document."""
-    start, end = F.col("e.start"), F.col("e.end")
-    left_from = F.greatest(start - CONTEXT_CHARS, F.lit(0))
-    sides = F.array(
-        F.struct(left_from.alias("origin"), F.substring("text", left_from + 1, start - left_from).alias("part"), F.lit(True).alias("left")),
-        F.struct(end.alias("origin"), F.substring("text", end + 1, F.lit(CONTEXT_CHARS)).alias("part"), F.lit(False).alias("left")),
-    )
-    parts = found.select(
-        "doc_id",
-        "version",
-        "spans",
-        F.explode("spans").alias("e"),
-        "text",
-    ).select("doc_id", "version", "spans", F.xxhash64("e.kind", "e.value").alias("entity"), F.explode(sides).alias("s"))
-    terms = parts.select(
-        "doc_id", "version", "spans", "entity", "s.*", F.xxhash64("s.part").alias("context"), F.explode(locate(F.col("s.part"), TERM)).alias("t")
-    )
-    begin, stop = F.col("origin") + F.col("t.start"), F.col("origin") + F.col("t.end")
-    # A word that the edge of the context may have cut isn't used, nor is a part of an entity.
-    cut = F.when(F.col("left"), (F.col("t.start") == 0) & (F.col("origin") > 0)).otherwise(F.col("t.end") == CONTEXT_CHARS)
-    covered = F.exists("spans", lambda s: (s["start"] < stop) & (s["end"] > begin))
-    return terms.filter(~cut & ~covered).select(
-        "doc_id", "version", "entity", "context", F.lower("t.value").alias("term"), begin.alias("start"), stop.alias("end")
-    )
+def _terms(text: Column) -> Column:
+    """The different words of a text, in lower case."""
+    plain = F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    return F.array_distinct(F.filter(F.split(plain, " "), lambda w: F.char_length(w) >= 3))
 
 
-def disclosing_terms(
-    docs: DataFrame, contexts: DataFrame, min_contexts: int, generalise_at: float
-) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure`` of the pairs above ``generalise_at``; all documents count."""
-    pairs = contexts.groupBy("entity", "term", "context").agg(F.count_distinct("doc_id").alias("docs"))
-    pairs = pairs.groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("docs").alias("together"))
-    pairs = pairs.filter(F.col("contexts") >= min_contexts)
-    plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " ")
-    terms = docs.select(F.explode(F.array_distinct(words(plain))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    named = contexts.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
-    total = docs.agg(F.count("*").alias("total"))
-    share = F.least(F.col("together") / F.col("with_term"), F.lit(1.0))
-    content = F.log((F.col("total") + 1) / F.col("with_entity"))
-    scored = pairs.join(terms, "term").join(named, "entity").join(F.broadcast(total))
-    return scored.select("entity", "term", (1 + F.log(share) / content).alias("disclosure")).filter(F.col("disclosure") >= generalise_at)
+def _disclosure(together: Column, with_term: Column, with_entity: Column, total: int) -> Column:
+    """PMI over information content, from numbers of documents."""
+    return 1 + F.log(together / with_term) / F.log((total + 1) / with_entity)
+
+
+def _holders(found: DataFrame, min_texts: int) -> DataFrame:
+    """``version``, ``group`` and ``with_entity``: the entities of each text that enough texts hold.
+
+    Entities that the same texts hold share their terms, so they form one group.
+    """
+    values = F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s["kind"], s["value"])))
+    held = found.select("version", "copies", F.explode(values).alias("entity"))
+    held = held.groupBy("entity", "version").agg(F.sum("copies").alias("copies"))
+    named = held.groupBy("entity").agg(
+        F.count("*").alias("texts"), F.sum("copies").alias("with_entity"), F.bit_xor("version").alias("versions")
+    )
+    named = named.filter(F.col("texts") >= min_texts).select("entity", "with_entity", F.xxhash64("texts", "versions").alias("group"))
+    return held.join(named, "entity").select("version", "group", "with_entity").distinct()
+
+
+def disclosing_terms(docs: DataFrame, found: DataFrame, min_texts: int, generalise_at: float, remove_at: float) -> DataFrame:
+    """``version`` of each text with ``marks``, a map from its disclosing terms to what becomes of them."""
+    total = docs.count()
+    # Words that a document holds only as parts of its entities don't count as words of it.
+    counts = docs.select(F.explode(_terms(F.col("text"))).alias("term"), F.lit(1).cast("long").alias("n"))
+    counts = counts.union(found.select(F.explode("inner"), -F.col("copies")))
+    counts = counts.groupBy("term").agg(F.sum("n").alias("with_term")).filter(F.col("with_term") >= min_texts)
+
+    holders = checkpointed(_holders(found, min_texts), "holders")
+    texts = found.groupBy("version").agg(F.first("terms").alias("terms"), F.sum("copies").alias("copies"))
+    texts = texts.join(holders.select("version").distinct(), "version", "left_semi")
+    spoken = texts.select("version", "copies", F.explode("terms").alias("term")).join(counts, "term")
+    # What a term could tell at most leaves out the words that are common elsewhere.
+    most = _disclosure(F.least("with_entity", "with_term"), F.col("with_term"), F.col("with_entity"), total)
+    pairs = checkpointed(spoken.join(holders, "version").filter(most >= generalise_at), "pairs")
+
+    scored = pairs.groupBy("group", "term", "with_term", "with_entity").agg(F.count("*").alias("texts"), F.sum("copies").alias("together"))
+    evident = (F.col("texts") >= min_texts) & (F.pow(F.col("with_entity") / total, F.col("texts")) <= CHANCE)
+    disclosure = _disclosure(F.col("together"), F.col("with_term"), F.col("with_entity"), total)
+    kind = F.when(disclosure >= remove_at, "removed").otherwise("general")
+    disclosing = scored.filter(evident & (disclosure >= generalise_at)).select("group", "term", kind.alias("kind"))
+    marks = pairs.join(disclosing, ["group", "term"]).groupBy("version", "term").agg(F.max("kind").alias("kind"))
+    return marks.groupBy("version").agg(F.map_from_entries(F.collect_list(F.struct("term", "kind"))).alias("marks"))
 
 
 def find_spans(
     docs: DataFrame,
-    min_contexts: int = MIN_CONTEXTS,
+    min_texts: int = MIN_TEXTS,
     generalise_at: float = GENERALISE_AT,
     remove_at: float = REMOVE_AT,
 ) -> DataFrame:
@@ -149,38 +158,36 @@ def find_spans(
     as arrays of (kind, start, end).  Documents without personal data have no row.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text", entities(F.col("text")).alias("spans"))
-    found = texts.filter(F.size("spans") > 0).dropDuplicates(["doc_id", "version"])
-    found = checkpointed(found, "entities")
-    contexts = checkpointed(_contexts(found), "contexts")
-    disclosing = disclosing_terms(docs.select("text"), contexts, min_contexts, generalise_at)
-    kind = F.when(F.col("disclosure") >= remove_at, "removed").otherwise("general")
-    terms = (
-        contexts.join(disclosing, ["entity", "term"])
-        .groupBy("doc_id", "version", "start", "end")
-        .agg(F.max(kind).alias("kind"))
-        .groupBy("doc_id", "version")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("t"))
-        .select(
-            F.col("doc_id").alias("d"),
-            F.col("version").alias("v"),
-            F.transform("t", lambda t: F.struct(t["kind"], t["start"], t["end"])).alias("terms"),
-        )
+    found = texts.filter(F.size("spans") > 0).groupBy("doc_id", "version")
+    found = found.agg(F.first("text").alias("text"), F.first("spans").alias("spans"), F.count("*").alias("copies"))
+    found = found.withColumn("terms", _terms(mask(F.col("text"), F.col("spans"), dict.fromkeys(KINDS, " "))))
+    found = checkpointed(found.withColumn("inner", F.array_except(_terms(F.col("text")), "terms")), "entities")
+    marks = disclosing_terms(docs.select("text"), found, min_texts, generalise_at, remove_at)
+
+    def disclosing(word: Column) -> Column:
+        # A part of an entity goes with the entity.
+        covered = F.exists("spans", lambda s: (s["start"] < word["end"]) & (s["end"] > word["start"]))
+        return F.col("marks")[F.lower(word["value"])].isNotNull() & ~covered
+
+    words = F.transform(
+        F.filter(locate(F.col("text"), TERM), disclosing),
+        lambda w: F.struct(F.col("marks")[F.lower(w["value"])].alias("kind"), w["start"], w["end"]),
     )
+    none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
     spans = F.transform("spans", lambda s: F.struct(s["kind"], s["start"], s["end"]))
-    same = F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("version") == F.col("v"))
-    return found.select("doc_id", "version", spans.alias("spans")).join(terms, same, "left").select(
-        "doc_id", "version", "spans", F.coalesce("terms", F.array().cast("array<struct<kind:string,start:int,end:int>>")).alias("terms")
+    return found.join(marks, "version", "left").select(
+        "doc_id", "version", spans.alias("spans"), F.when(F.col("marks").isNull(), none).otherwise(words).alias("terms")
     )
 
 
-def mask(text: Column, spans: Column) -> Column:
+def mask(text: Column, spans: Column, labels: dict[str, str] = LABELS) -> Column:
     """``text`` with every span replaced by the label of its kind; of overlapping spans the first gives the label."""
-    labels = F.create_map(*[F.lit(x) for pair in LABELS.items() for x in pair])
+    names = F.create_map(*[F.lit(x) for pair in labels.items() for x in pair])
     ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
 
     def step(a: Column, s: Column) -> Column:
         gap = F.substring(text, a["at"] + 1, F.greatest(s["start"] - a["at"], F.lit(0)))
-        label = F.when(s["start"] >= a["at"], labels[s["kind"]]).otherwise("")
+        label = F.when(s["start"] >= a["at"], names[s["kind"]]).otherwise("")
         return F.struct(F.greatest(a["at"], s["end"]).alias("at"), F.concat(a["out"], F.array(gap, label)).alias("out"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))

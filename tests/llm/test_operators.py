@@ -154,6 +154,19 @@ def test_terms_that_reveal_an_entity_are_masked(spark):
     assert clean[0].startswith("please ask") and clean[50] == dict(rows)[50]
 
 
+def test_terms_far_from_an_entity_are_masked_wherever_they_stand(spark):
+    # Invented people: the name stands in the heading, the address in the footer, and only two documents hold them.
+    body = "plain words that many other texts hold as well " * 5
+    rows = [(k, f"Notes by Quillfeather\n{body}number{k} said quillfeather.\n{body}\nquillfeather@mail.example.com") for k in range(2)]
+    rows += [(2, "Thistlewood once\nt@mail.example.com"), (3, "Thistlewood once\nt@mail.example.com")]  # copies are no evidence
+    rows += [(k, f"Notes by others\n{body}number{k} said once") for k in range(10, 100)]
+    clean = {r["doc_id"]: r["text"] for r in sa.sanitize_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k in range(2):
+        assert clean[k] == f"Notes by \n{body}number{k} said .\n{body}\n[EMAIL]"
+    assert clean[2] == clean[3] == "Thistlewood once\n[EMAIL]"
+    assert all(clean[k] == text for k, text in rows[4:])
+
+
 def test_classifier_learns_from_text_alone(spark):
     root = data_set("sf0.01")
     scored = jobs.quality_scores(spark, root)
