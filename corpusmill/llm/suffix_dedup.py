@@ -35,13 +35,24 @@ SLICE_BYTES = 2 << 20
 PART_BYTES = 3 << 20
 FILTER_BITS = 27
 POSITION_BITS = np.uint64(25)
+# Positions count from the start of a stretch, so that they fit their bits however long a text is.
+STRETCH_BYTES = 4 << 20
 
 
 def suffix_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, anchor: int = ANCHOR):
     """(anchor hash, first suffix, number of suffixes) of each run of suffixes in ``data``."""
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for begin in range(0, len(data) - length + 1, STRETCH_BYTES):
+        stretch = data[begin : begin + STRETCH_BYTES + length - 1]
+        ends = offsets[(offsets > begin) & (offsets < begin + len(stretch))] - begin
+        anchors, first, count = _stretch_runs(stretch, ends, length, anchor)
+        found.append((anchors, first + begin, count))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _stretch_runs(data: np.ndarray, ends: np.ndarray, length: int, anchor: int):
+    """The runs of a stretch of less than 2**POSITION_BITS bytes, in which documents end at ``ends``."""
     n = len(data) - length + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     at = np.arange(len(data) - anchor + 1)
     grams = hash_spans(data, at, at + anchor)
     # Hash and position in one number: the least one is the leftmost of the least hashes.
@@ -53,7 +64,7 @@ def suffix_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, anc
         reach += step
     place = (least & np.uint64((1 << int(POSITION_BITS)) - 1)).astype(np.int64)
     inside = np.ones(n, bool)
-    for end in offsets[1:-1]:
+    for end in ends:
         inside[max(0, end - length + 1) : end] = False
     new = np.r_[True, (place[1:] != place[:-1]) | (inside[1:] != inside[:-1])]
     first = np.flatnonzero(new)

@@ -208,6 +208,15 @@ def test_repeated_passages_match_brute_force(docs):
         assert (got[k]["n_removed"], bytes(got[k]["kept"]), got[k]["kept_sha256"]) == (gone.sum(), kept, sha(kept))
 
 
+def test_passages_meet_however_far_into_a_text_they_stand():
+    data = np.random.default_rng(5).integers(97, 123, (1 << 25) + 1000, np.uint8)
+    far = len(data) - 300
+    data[far:] = data[:300]
+    anchors, first, _ = sd.suffix_runs(data, np.array([0, len(data)]))
+    near, late = (anchors[np.searchsorted(first, at + np.arange(251), side="right") - 1] for at in (0, far))
+    assert (near == late).all()
+
+
 def crc(ids: list[int]) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
