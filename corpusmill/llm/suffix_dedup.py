@@ -13,11 +13,17 @@ sends anchor hashes alone and sets the bits of those that two documents share, i
 table of fixed size.  A bit may be set for other anchors too, which costs some transfer
 but changes no result.  Runs are sent in compressed blocks; texts are joined only once,
 with the marks.
+
+An anchor that very many documents hold would fill the task it is dealt to.  A second bit
+table names such anchors, and their runs are spread by document instead.  Each task then
+marks what an earlier document of its own share holds, and the least document of every
+suffix hash goes on to a comparison across all tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +40,10 @@ ANCHOR = 16
 SLICE_BYTES = 2 << 20
 PART_BYTES = 3 << 20
 FILTER_BITS = 27
+# Runs of an anchor that so many documents hold are spread over at least so many parts.
+FREQUENT_DOCS = 10_000
+SPREAD_PARTS = 64
+HELD_BYTES = 32 << 20
 POSITION_BITS = np.uint64(25)
 # Positions count from the start of a stretch, so that they fit their bits however long a text is.
 STRETCH_BYTES = 4 << 20
@@ -78,9 +88,17 @@ def _gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(int(sizes.sum())) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
-def shared_anchors(docs: DataFrame, parts: int, length: int) -> np.ndarray:
-    """Bit table, by the first ``FILTER_BITS`` bits of their hashes, of the anchors that two documents share."""
-    sections = 64
+def _repeated(ordered: np.ndarray, times: int) -> np.ndarray:
+    """Values that occur at least ``times`` times."""
+    return ordered[times - 1 :][ordered[times - 1 :] == ordered[: max(0, len(ordered) - times + 1)]]
+
+
+def shared_anchors(docs: DataFrame, parts: int, length: int, frequent: int) -> np.ndarray:
+    """Bit tables, by the first ``FILTER_BITS`` bits of their hashes, of anchors that several documents hold.
+
+    The first row has those of two documents, the second those of ``frequent``; without any of these it is left out.
+    """
+    sections, table_bytes = 128, 1 << FILTER_BITS >> 3
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,25 +114,35 @@ def shared_anchors(docs: DataFrame, parts: int, length: int) -> np.ndarray:
                 yield pa.RecordBatch.from_pydict({"part": np.arange(parts, dtype=np.int32), "block": pa.array(blocks, pa.binary())})
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, held, part = np.zeros(1 << FILTER_BITS >> 3, np.uint8), [], None
+        tables, held, part = np.zeros((2, table_bytes), np.uint8), [], None
+        known, size = np.zeros(0, np.uint64), 0
 
-        def add() -> None:
+        def gather() -> np.ndarray:
+            """All anchors of the part in order, none more than ``frequent`` times."""
             raw = np.zeros((sum(map(len, held)) // 6, 8), np.uint8)
             raw[:, :6] = np.frombuffer(b"".join(held), np.uint8).reshape(-1, 6)
-            found = np.sort(raw.view("<u8").ravel())
-            bits = found[1:][found[1:] == found[:-1]] >> np.uint64(48 - FILTER_BITS)
-            np.bitwise_or.at(table, (bits >> np.uint64(3)).astype(np.int64), (1 << (bits & np.uint64(7))).astype(np.uint8))
+            found = np.sort(np.concatenate([known, raw.view("<u8").ravel()]))
+            return found[np.r_[np.ones(min(frequent, len(found)), bool), found[frequent:] != found[:-frequent]]]
+
+        def add() -> None:
+            found = gather()
+            for table, times in zip(tables, (2, frequent)):
+                bits = _repeated(found, times) >> np.uint64(48 - FILTER_BITS)
+                np.bitwise_or.at(table, (bits >> np.uint64(3)).astype(np.int64), (1 << (bits & np.uint64(7))).astype(np.uint8))
 
         for batch in batches:
             for row in batch.to_pylist():
                 if held and row["part"] != part:
                     add()
-                    held = []
+                    held, known, size = [], known[:0], 0
                 part = row["part"]
                 held.append(row["block"])
+                size += len(row["block"])
+                if size > HELD_BYTES:
+                    known, held, size = gather(), [b""], 0
         if held:
             add()
-        cut = np.array_split(table, sections)
+        cut = np.split(tables.ravel(), sections)
         some = [k for k, c in enumerate(cut) if c.any()]
         yield pa.RecordBatch.from_pydict(
             {"section": pa.array(some, pa.int32()), "bits": pa.array([cut[k].tobytes() for k in some], pa.binary())}
@@ -126,15 +154,22 @@ def shared_anchors(docs: DataFrame, parts: int, length: int) -> np.ndarray:
 
     sent = docs.mapInArrow(send, "part int, block binary").repartition("part").sortWithinPartitions("part")
     marked = sent.mapInArrow(mark, "section int, bits binary")
-    # One row per section: the table's size is fixed, whatever the corpus.
+    # One row per section: the tables' size is fixed, whatever the corpus.
     merged = marked.groupBy("section").applyInArrow(merge, "section int, bits binary").collect()
-    sizes = [len(c) for c in np.array_split(np.zeros(1 << FILTER_BITS >> 3, np.uint8), sections)]
     found = {r["section"]: bytes(r["bits"]) for r in merged}
-    return np.frombuffer(b"".join(found.get(k, bytes(n)) for k, n in enumerate(sizes)), np.uint8)
+    empty = bytes(2 * table_bytes // sections)
+    tables = np.frombuffer(b"".join(found.get(k, empty) for k in range(sections)), np.uint8).reshape(2, -1)
+    return tables if tables[1].any() else tables[:1]
+
 
+def _has_bit(table: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    bits = anchors >> np.uint64(64 - FILTER_BITS)
+    return (table[(bits >> np.uint64(3)).astype(np.int64)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
-def _send_runs(docs: DataFrame, parts: int, length: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(shared_anchors(docs, parts, length))
+
+def _send_runs(docs: DataFrame, parts: int, length: int, tables: np.ndarray) -> DataFrame:
+    """Blocks of runs by part; parts from ``parts`` on have the runs of frequent anchors."""
+    shared = docs.sparkSession.sparkContext.broadcast(tables)
     schema = pa.schema([("part", pa.int32()), ("runs", pa.int32()), ("size", pa.int64()), ("block", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,10 +177,11 @@ def _send_runs(docs: DataFrame, parts: int, length: int) -> DataFrame:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for row, data, offsets in text_slices(batch["text"], SLICE_BYTES):
                 anchors, first, count = suffix_runs(data, offsets, length)
-                bits = anchors >> np.uint64(64 - FILTER_BITS)
-                known = (shared.value[(bits >> np.uint64(3)).astype(np.int64)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1
-                anchors, first, count = (x[known > 0] for x in (anchors, first, count))
+                known = _has_bit(shared.value[0], anchors)
+                anchors, first, count = (x[known] for x in (anchors, first, count))
                 part = (anchors % np.uint64(parts)).astype(np.int64)
+                if len(shared.value) > 1:
+                    part[_has_bit(shared.value[1], anchors)] = parts + zlib.crc32(ids[row].tobytes()) % max(parts, SPREAD_PARTS)
                 order = np.lexsort((anchors, part))
                 part, first, count = part[order], first[order], count[order]
                 doc = np.searchsorted(offsets, first, side="right") - 1
@@ -163,8 +199,11 @@ def _send_runs(docs: DataFrame, parts: int, length: int) -> DataFrame:
     return docs.mapInArrow(run, "part int, runs int, size long, block binary")
 
 
-def _repeats(blocks: list[dict], length: int) -> pa.RecordBatch:
-    """Byte ranges of documents whose suffixes also occur in an earlier document."""
+def _repeats(blocks: list[dict], length: int, spread: bool) -> Iterator[pa.RecordBatch]:
+    """Byte ranges of documents whose suffixes also occur in an earlier document.
+
+    If other tasks may hold the same suffixes (``spread``), those of the earliest document here follow with their hashes.
+    """
     ids, starts, counts, texts = [], [], [], []
     for b in blocks:
         raw, n = pa.decompress(b["block"], b["size"], codec="zstd", asbytes=True), b["runs"]
@@ -185,23 +224,31 @@ def _repeats(blocks: list[dict], length: int) -> pa.RecordBatch:
     ordered = np.sort(hashes)
     twice = np.zeros(1 << 24, bool)
     twice[(ordered[1:][ordered[1:] == ordered[:-1]] >> np.uint64(40)).astype(np.int64)] = True
-    some = np.flatnonzero(twice[(hashes >> np.uint64(40)).astype(np.int64)])
+    some = np.arange(len(hashes)) if spread else np.flatnonzero(twice[(hashes >> np.uint64(40)).astype(np.int64)])
     run = np.repeat(np.arange(len(ids), dtype=np.int32), counts)[some]
     key, doc = hashes[some], ids[run]
     order = np.lexsort((doc, key))
     key, doc = key[order], doc[order]
     new = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, np.int64)
     earliest = np.repeat(doc[new], np.diff(np.r_[new, len(key)]))
+    ends = np.cumsum(counts)
+
+    def ranges(first: np.ndarray, n: np.ndarray | int, suffix: pa.Array) -> pa.RecordBatch:
+        run = np.searchsorted(ends, first, side="right")
+        start = starts[run] + first - (ends - counts)[run]
+        return pa.RecordBatch.from_pydict({"doc_id": ids[run], "start": start, "end": start + n + length - 1, "suffix": suffix})
+
     found = np.sort(some[order[earliest < doc]])
-    run = np.searchsorted(np.cumsum(counts), found, side="right")
+    run = np.searchsorted(ends, found, side="right")
     edge = np.r_[True, (np.diff(found) != 1) | (np.diff(run) != 0)][: len(found)]
     first = np.flatnonzero(edge)
-    n = np.diff(np.r_[first, len(found)])
-    start = starts[run[first]] + found[first] - (np.cumsum(counts) - counts)[run[first]]
-    return pa.RecordBatch.from_pydict({"doc_id": ids[run[first]], "start": start, "end": start + n + length - 1})
+    yield ranges(found[first], np.diff(np.r_[first, len(found)]), pa.nulls(len(first), pa.int64()))
+    if spread:
+        least = earliest == doc
+        yield ranges(some[order[least]], 1, pa.array(key[least].view(np.int64)))
 
 
-def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_ranges(docs: DataFrame, length: int = LENGTH, frequent: int = FREQUENT_DOCS) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` (bytes) of passages that a document with a smaller id holds; ranges may overlap."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, -(-size // PART_BYTES))
@@ -211,17 +258,25 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 if held and row["part"] != held[0]["part"]:
-                    yield _repeats(held, length)
+                    yield from _repeats(held, length, held[0]["part"] >= parts)
                     held = []
                 held.append(row)
         if held:
-            yield _repeats(held, length)
+            yield from _repeats(held, length, held[0]["part"] >= parts)
 
-    sent = _send_runs(docs, parts, length).repartition("part").sortWithinPartitions("part")
-    return sent.mapInArrow(run, "doc_id long, start long, end long")
+    tables = shared_anchors(docs, parts, length, frequent)
+    sent = _send_runs(docs, parts, length, tables).repartition("part").sortWithinPartitions("part")
+    found = sent.mapInArrow(run, "doc_id long, start long, end long, suffix long")
+    if len(tables) == 1:
+        return found.drop("suffix")
+    found = checkpointed(found, "passages")
+    spread = found.filter("suffix is not null")
+    least = spread.groupBy("suffix").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("last")).filter("least < last")
+    later = spread.join(least, "suffix").filter("doc_id > least").select(found.columns)
+    return found.filter("suffix is null").union(later).drop("suffix")
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, frequent: int = FREQUENT_DOCS) -> DataFrame:
     """Remove every byte that lies in a ``length``-byte string which starts in a document with a smaller id too.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed), ``kept`` (the bytes
@@ -231,7 +286,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    ranges = repeated_ranges(docs.filter("doc_id is not null"), length)
+    ranges = repeated_ranges(docs.filter("doc_id is not null"), length, frequent)
     marks = checkpointed(ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")), "repeats")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

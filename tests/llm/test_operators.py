@@ -194,9 +194,10 @@ def test_connected_components(spark):
     assert found == {k: 0 for k in range(41)} | {100: 100, 101: 100, 102: 100}
 
 
-def test_repeated_passages_match_brute_force(docs):
+@pytest.mark.parametrize("frequent", [sd.FREQUENT_DOCS, 3])  # the second spreads most runs
+def test_repeated_passages_match_brute_force(docs, frequent):
     seen: set[bytes] = set()
-    got = {r["doc_id"]: r for r in sd.remove_repeats(docs).collect()}
+    got = {r["doc_id"]: r for r in sd.remove_repeats(docs.repartition(8), frequent=frequent).collect()}
     for k, t in texts().items():
         data = t.encode()
         gone = np.zeros(len(data), bool)
@@ -208,6 +209,15 @@ def test_repeated_passages_match_brute_force(docs):
         assert (got[k]["n_removed"], bytes(got[k]["kept"]), got[k]["kept_sha256"]) == (gone.sum(), kept, sha(kept))
 
 
+def test_no_part_holds_all_runs_of_a_frequent_anchor(spark):
+    table = spark.range(64).repartition(16).selectExpr("id as doc_id", f"concat('{NOTICE}', id) as text")
+    tables = sd.shared_anchors(table, 1, 50, 20)
+    runs = Counter()
+    for r in sd._send_runs(table, 1, 50, tables).collect():
+        runs[r["part"]] += r["runs"]
+    assert max(runs.values()) < sum(runs.values()) / 2
+
+
 def test_passages_meet_however_far_into_a_text_they_stand():
     data = np.random.default_rng(5).integers(97, 123, (1 << 25) + 1000, np.uint8)
     far = len(data) - 300
