@@ -4,7 +4,8 @@ Byte-pair merging is by far the slowest part of encoding, yet a tokenizer never
 merges across a word boundary.  :class:`PieceEncoder` therefore cuts texts at
 single spaces between two words, runs the tokenizer's merges once for every
 distinct word and puts the documents together from the results.  The ids equal those of encoding the whole
-text in one call.
+text in one call.  Texts that hold the string of an added token, such as an end-of-text mark, are encoded in
+one call, since the tokenizer takes such strings out before it looks for words.
 """
 
 from __future__ import annotations
@@ -70,16 +71,17 @@ class PieceEncoder:
 
     ``words`` cuts a piece into the units that the tokenizer merges within, and
     ``keeps_space`` tells whether a word's ids depend on the space before it, as in
-    byte-level vocabularies.  Strings of special tokens that occur in a text are
-    encoded as ordinary text.
+    byte-level vocabularies.
     """
 
     #: What stands before the first word of every text.
     prefix = ""
 
     def __init__(self, tokenizer, words: regex.Pattern | None, keeps_space: bool):
-        tokenizer.encode_special_tokens = True
         self.tokenizer = tokenizer
+        added = tokenizer.get_added_tokens_decoder().values()
+        # Tokens that are looked for in the normalized text may hide in any text; the empty string finds them all.
+        self.added = ["" if t.normalized and tokenizer.normalizer else t.content for t in added]
         self.model = tokenizer.model
         self.words = words
         self.keeps_space = keeps_space
@@ -158,6 +160,26 @@ class PieceEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one flat array, and the number of ids of each; null counts as empty."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        whole = np.zeros(len(texts), bool)
+        for token in self.added:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        if not whole.any():
+            return self._encode_plain(texts)
+        results = [self._encode_plain(texts.filter(pa.array(~whole))), self._encode_whole(texts.filter(pa.array(whole)).to_pylist())]
+        lengths = np.zeros(len(texts), np.int64)
+        for mask, (_, n) in zip((~whole, whole), results):
+            lengths[mask] = n
+        ids, from_whole = np.zeros(int(lengths.sum()), np.uint32), np.repeat(whole, lengths)
+        for mask, (found, _) in zip((~from_whole, from_whole), results):
+            ids[mask] = found
+        return ids, lengths
+
+    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts as the tokenizer itself encodes them."""
+        ids = [np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, np.uint32) for t in texts]
+        return np.concatenate(ids), np.array([len(x) for x in ids], np.int64)
+
+    def _encode_plain(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.keeps_space and pc.any(pc.match_substring(texts, _INNER)).as_py():
             parts = [
                 self._encode_pieces([self.prefix + t]) if _INNER in t else self._encode_slice(pa.array([t], texts.type))

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from corpusmill.llm import sanitize as sa
 from corpusmill.llm import sentencepiece_codec as sc
 from corpusmill.llm import suffix_dedup as sd
 from corpusmill.llm import token_files as tf
+from corpusmill.llm.encoding import piece_encoder
 from tests.conftest import data_set
 
 SCHEMA = "doc_id long, text string, lang string, keep string, version string, digest string"
@@ -34,7 +36,7 @@ TEXTS = [
     *[f"{NOTICE}\nUnique line number {k} of this made up text\n  {NOTICE.upper()}" for k in range(7)],
     "write to jo.e@mail.example.com_or x@y.z.w now", "1.2.3.4.5 and 256.1.1.1 and 01.2.3.4",
     "4111 1111 1111 1111, 4111-1111-1111-1112, +1 (844) 555-2728, +12 3", "a" * 3000 + "@b." + "c." * 2000 + "d",
-    "#$% | " * 40, "<|endoftext|> stays text <s>",
+    "#$% | " * 40, "<|endoftext|> inside a text <s>",
 ]
 
 
@@ -234,9 +236,16 @@ def crc(ids: list[int]) -> int:
 def tokenizer(name: str):
     from tokenizers import Tokenizer
 
-    loaded = Tokenizer.from_file(jobs.tokenizer_file(name))
-    loaded.encode_special_tokens = True
-    return loaded
+    return Tokenizer.from_file(jobs.tokenizer_file(name))
+
+
+@pytest.mark.parametrize("name, end", [("byte_bpe_50k.json", 50256), ("word_bpe_49k.json", 49407)])
+def test_added_tokens_in_a_text_are_single_ids(name, end):
+    mixed = ["plain words", "<|endoftext|>", None, "one <|endoftext|>  two<|endoftext|>", "", "<|endoftext", "more plain words"]
+    ids, lengths = piece_encoder(jobs.tokenizer_file(name)).encode(pa.array(mixed))
+    got = [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])]
+    assert got == [tokenizer(name).encode(t or "", add_special_tokens=False).ids for t in mixed]
+    assert got[1] == [end]
 
 
 def test_token_files_restore_all_ids(spark, docs, scratch):
