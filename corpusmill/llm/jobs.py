@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.llm import exact_dedup as ed
+from corpusmill.llm import fill_in_middle as fm
 from corpusmill.llm import line_dedup as ld
 from corpusmill.llm import near_duplicates as nd
 from corpusmill.llm import packing as pk
@@ -22,7 +23,9 @@ from corpusmill.llm import quality_rules as qr
 from corpusmill.llm import sanitize as sa
 from corpusmill.llm import sentencepiece_codec as sc
 from corpusmill.llm import suffix_dedup as sd
+from corpusmill.llm import target_sampling as ts
 from corpusmill.llm import token_files as tf
+from corpusmill.llm import vector_search as vs
 from corpusmill.session import fresh_dir
 from corpusmill.sources.tables import read_table
 
@@ -104,3 +107,19 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The pieces of all documents in training sequences of 2,048 tokens."""
     docs = read_table(spark, root, "documents")
     return pk.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), with_ids=False)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten highest inner products with each vector whose id is a multiple of 100, over all other vectors."""
+    vectors = read_table(spark, root, "embeddings")
+    return vs.top_neighbours(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
+
+
+def middles_last(spark: SparkSession, root: str) -> DataFrame:
+    """How each document is reordered for fill-in-the-middle training, with digests of the output and the restored text."""
+    return fm.check_round_trip(fm.fill_in_middle(read_table(spark, root, "documents")))
+
+
+def benchmark_like(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn in proportion to how much their words resemble the benchmark's."""
+    return ts.draw_like_target(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
