@@ -73,7 +73,7 @@ def word_buckets(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, buckets
             keys = rows.view(np.uint64)
             by = np.argsort(keys[:, 0]) if keys.shape[1] == 1 else np.lexsort(keys.T)
             new = np.r_[True, (keys[by[1:]] != keys[by[:-1]]).any(axis=1)]
-            out[same[by]] = (crc_of_rows(rows[by[new], :size]) % buckets)[np.cumsum(new) - 1]
+            out[same[by]] = (crc_of_rows(rows[by[new], :size]).astype(np.int64) % buckets)[np.cumsum(new) - 1]
     return out
 
 
