@@ -6,14 +6,13 @@ sink, so a stop and restart at any point neither loses nor repeats output.
 ``availableNow`` drains what has arrived and stops; the same code runs as a
 long-lived query with a processing-time trigger.
 
-Stateful dedup keeps every id ever seen, like a set that never forgets; the
-state lives in the RocksDB state store, which spills to local disk and is
-checkpointed incrementally, so it does not have to fit in executor memory.
+Dedup remembers every id ever seen, like a set that never forgets, in bucketed
+tables (see :mod:`corpusmill.streaming.seen`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +25,7 @@ from corpusmill.functions.text import (
     normalize_text,
     split_by_key_hash,
 )
-
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from corpusmill.streaming.seen import unseen_rows
 
 POSTS_SCHEMA = T.StructType(
     [
@@ -55,11 +53,6 @@ RECORD_SCHEMA = "seq bigint, id string, text string, created string"
 CLEAN_SCHEMA = "id string, text string, total_tokens int, formatted_text string, split string"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (bounded memory, incremental checkpoints)."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-
-
 def posts_stream(
     spark: SparkSession,
     folder: str,
@@ -131,39 +124,26 @@ def ingest_stream(
 
 
 def clean_stream(
-    stream: DataFrame,
-    profile: Profile = LOCAL,
-    key: str = "id",
-    text: str = "text",
-    dedup_horizon: str | None = None,
-    event_time: str = "fetched_at",
+    stream: DataFrame, dedup_horizon: str, profile: Profile = LOCAL, key: str = "id", text: str = "text", event_time: str = "fetched_at"
 ) -> DataFrame:
-    """Cleaning as a streaming plan: blank removal, dedup over the whole stream, trim, length filter, template, split.
+    """Cleaning as a streaming plan that remembers an id for ``dedup_horizon`` (such as ``"10 days"``) after its ``event_time``.
 
-    The earliest increment holding an id wins (any of its rows within that
-    increment); later copies are dropped, across restarts too.  The set of seen
-    ids grows with the corpus.  With ``dedup_horizon`` (such as ``"10 days"``)
-    an id is only remembered that long after its ``event_time``, which bounds
-    the state but lets a copy arriving later than the horizon through again.
+    That bounds what is remembered, but lets a copy that arrives later through again.  To
+    remember every id, use :func:`clean_increments`.
     """
+    non_blank = stream.select(key, text, event_time).filter(~is_blank(text, profile.whitespace))
+    first = non_blank.withWatermark(event_time, dedup_horizon).dropDuplicatesWithinWatermark([key])
+    return _training_records(first, profile, key, text)
+
+
+def _training_records(first: DataFrame, profile: Profile, key: str, text: str) -> DataFrame:
+    """Trimmed, filtered by length, templated and split."""
     ws = profile.whitespace
-    if dedup_horizon is None:
-        non_blank = stream.select(key, text).filter(~is_blank(text, ws))
-        first = non_blank.dropDuplicates([key])
-    else:
-        non_blank = stream.select(key, text, event_time).filter(~is_blank(text, ws))
-        watermarked = non_blank.withWatermark(event_time, dedup_horizon)
-        first = watermarked.dropDuplicatesWithinWatermark([key]).drop(event_time)
-    trimmed = first.withColumn(text, normalize_text(text, ws))
+    trimmed = first.select(key, normalize_text(text, ws).alias(text))
     tokens = trimmed.withColumn("total_tokens", estimate_tokens(text, ws, profile.factor, normalize=False))
     kept = tokens.filter(in_token_range("total_tokens", profile.min_tokens, profile.max_tokens))
-    return kept.select(
-        key,
-        text,
-        "total_tokens",
-        format_prompt(text).alias("formatted_text"),
-        split_by_key_hash(key, profile.seed, profile.weights).alias("split"),
-    )
+    split = split_by_key_hash(key, profile.seed, profile.weights).alias("split")
+    return kept.select(key, text, "total_tokens", format_prompt(text).alias("formatted_text"), split)
 
 
 def write_clean_stream(cleaned: DataFrame, out: str, checkpoint: str, stop_after_batches: int | None = None):
@@ -177,75 +157,80 @@ def write_clean_stream(cleaned: DataFrame, out: str, checkpoint: str, stop_after
     return _run(writer, stop_after_batches=stop_after_batches)
 
 
-def _record_totals(path: str):
-    def record(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch)).coalesce(1).write.mode("overwrite").json(f"{path}/epoch={epoch}")
+def clean_increments(
+    stream: DataFrame,
+    out: str,
+    checkpoint: str,
+    profile: Profile = LOCAL,
+    key: str = "id",
+    text: str = "text",
+    order_by: str = "seq",
+    stop_after_batches: int | None = None,
+) -> None:
+    """Clean a stream: blank removal, dedup over the whole stream, trim, length filter, template, split.
 
-    return record
+    Of each id the first non-blank row of the earliest increment that holds it counts; later
+    copies are dropped, across restarts too.  Rows that repeat an id are merged where they
+    are read, so an id that a third of all rows share costs one row per task.  Records go to
+    ``<out>/split=<name>/batch=<n>/``; a repeated increment replaces its earlier attempt.
+    The ids seen are kept beside the checkpoint.
+    """
+    stream.sparkSession.createDataFrame([], CLEAN_SCHEMA).write.mode("ignore").partitionBy("split").json(out)
+
+    def store(batch: DataFrame, epoch: int) -> None:
+        non_blank = batch.select(order_by, key, text).filter(~is_blank(text, profile.whitespace))
+        with unseen_rows(non_blank, epoch, f"{checkpoint}/seen", key, order_by) as first:
+            records = _training_records(first, profile, key, text).withColumn("batch", F.lit(epoch))
+            writer = records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("split", "batch").json(out)
+
+    _run(stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint), stop_after_batches=stop_after_batches)
+
+
+STAGES = ["01_total_raw", "02_after_null_removal", "03_after_deduplication", "04_after_length_filter"]
 
 
-def funnel_streams(
-    stream_factory, out: str, profile: Profile = CLUSTER, key: str = "id", text: str = "text",
+def count_increments(
+    stream: DataFrame,
+    out: str,
+    profile: Profile = CLUSTER,
+    key: str = "id",
+    text: str = "text",
+    order_by: str = "seq",
     stop_after_batches: int | None = None,
 ) -> None:
-    """Run the two counting queries of a streaming funnel.
-
-    The raw query keeps running totals of rows and non-blank rows; the dedup
-    query keeps the set of ids seen and totals of new ids and of those whose kept
-    row passes the length filter.  Both totals live in checkpointed aggregation
-    state; after every increment the current totals are written under
-    ``progress/<query>/epoch=<n>``, replacing that increment's earlier attempt,
-    so a replayed increment is never counted twice.
+    """Count the rows of each cleaning stage while posts stream through, per increment.
+
+    Counts go to ``<out>/progress/batch=<n>``; a repeated increment replaces its earlier
+    attempt and is never counted twice.
     """
-    ws = profile.whitespace
-    raw = stream_factory().select(text).agg(
-        F.count(F.lit(1)).alias("raw"), F.count_if(~is_blank(text, ws)).alias("non_blank")
-    )
-    kept = in_token_range(estimate_tokens(text, ws, profile.factor), profile.min_tokens, profile.max_tokens)
-    dedup = (
-        stream_factory()
-        .filter(~is_blank(text, ws))
-        .select(key, kept.alias("_kept"))
-        .dropDuplicates([key])
-        .agg(F.count(F.lit(1)).alias("deduplicated"), F.count_if("_kept").alias("kept"))
-    )
-    for name, frame in (("raw", raw), ("dedup", dedup)):
-        writer = (
-            frame.writeStream.outputMode("complete")
-            .foreachBatch(_record_totals(f"{out}/progress/{name}"))
-            .option("checkpointLocation", f"{out}/checkpoint/{name}")
-        )
-        _run(writer, stop_after_batches=stop_after_batches)
+    spark, ws = stream.sparkSession, profile.whitespace
+    schema = ", ".join(f"{s} long" for s in STAGES)
+    spark.createDataFrame([], schema).write.mode("ignore").json(f"{out}/progress/batch=-1")
+
+    def store(batch: DataFrame, epoch: int) -> None:
+        kept = in_token_range(estimate_tokens(text, ws, profile.factor), profile.min_tokens, profile.max_tokens)
+        rows = batch.select(order_by, key, is_blank(text, ws).alias("_blank"), kept.alias("_kept"))
+        raw, non_blank = rows.agg(F.count(F.lit(1)), F.count_if(~F.col("_blank"))).first()
+        with unseen_rows(rows.filter(~F.col("_blank")), epoch, f"{out}/checkpoint/seen", key, order_by) as first:
+            counts = first.agg(F.lit(raw), F.lit(non_blank), F.count(F.lit(1)), F.count_if("_kept")).toDF(*STAGES)
+            counts.write.mode("overwrite").json(f"{out}/progress/batch={epoch}")
+
+    _run(stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{out}/checkpoint"), stop_after_batches=stop_after_batches)
 
 
 def funnel_progress(spark: SparkSession, out: str) -> DataFrame:
-    """Running counts after each increment: one row per (query, epoch)."""
-    parts = []
-    for name, cols in (("raw", ("raw", "non_blank")), ("dedup", ("deduplicated", "kept"))):
-        frame = spark.read.schema(f"{cols[0]} bigint, {cols[1]} bigint, epoch bigint").json(f"{out}/progress/{name}")
-        parts.append(frame.select(F.lit(name).alias("query"), "epoch", *cols))
-    return parts[0].unionByName(parts[1], allowMissingColumns=True)
+    """Running stage counts after each increment (one row per increment, so few rows)."""
+    schema = ", ".join(f"{s} long" for s in STAGES)
+    counts = spark.read.schema(f"{schema}, batch long").json(f"{out}/progress").filter("batch >= 0")
+    so_far = Window.orderBy("batch")
+    return counts.select("batch", *[F.sum(s).over(so_far).alias(s) for s in STAGES])
 
 
 def funnel_final(spark: SparkSession, out: str) -> DataFrame:
     """The four stage counts after the latest increment, as (metric, value) rows."""
-    progress = funnel_progress(spark, out)
-    latest = progress.groupBy("query").agg(
-        F.max_by(F.struct("raw", "non_blank", "deduplicated", "kept"), "epoch").alias("t")
-    )
-    wide = latest.agg(
-        *[
-            F.coalesce(F.max(F.col(f"t.{c}")), F.lit(0)).cast("long").alias(m)
-            for c, m in (
-                ("raw", "01_total_raw"),
-                ("non_blank", "02_after_null_removal"),
-                ("deduplicated", "03_after_deduplication"),
-                ("kept", "04_after_length_filter"),
-            )
-        ]
-    )
-    metrics = ["01_total_raw", "02_after_null_removal", "03_after_deduplication", "04_after_length_filter"]
-    return wide.unpivot([], metrics, "metric", "value")
+    latest = funnel_progress(spark, out).agg(*[F.coalesce(F.max(s), F.lit(0)).alias(s) for s in STAGES])
+    return latest.unpivot([], STAGES, "metric", "value")
 
 
 # Jobs over a data set folder ---------------------------------------------------------------
@@ -260,9 +245,8 @@ def _posts_location(spark: SparkSession, root: str) -> tuple[str, str]:
     return path, "*.parquet"
 
 
-def _posts_factory(spark: SparkSession, root: str):
-    folder, glob = _posts_location(spark, root)
-    return lambda: posts_stream(spark, folder, glob)
+def _posts(spark: SparkSession, root: str) -> DataFrame:
+    return posts_stream(spark, *_posts_location(spark, root))
 
 
 def stream_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -271,15 +255,13 @@ def stream_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
     The record count of each increment goes to ``<out>/progress``.  Called again with the
     same ``out``, it takes only what has arrived since.
     """
-    ingest_stream(_posts_factory(spark, root)(), f"{out}/data", f"{out}/checkpoint", f"{out}/progress")
+    ingest_stream(_posts(spark, root), f"{out}/data", f"{out}/checkpoint", f"{out}/progress")
     return spark.read.schema(RECORD_SCHEMA).json(f"{out}/data").drop("batch")
 
 
 def stream_clean(spark: SparkSession, root: str, out: str, profile: Profile = LOCAL) -> DataFrame:
     """Clean the posts stream of ``root`` by the white-space rules of ``profile``; returns the stored records."""
-    use_rocksdb_state(spark)
-    cleaned = clean_stream(_posts_factory(spark, root)(), profile)
-    write_clean_stream(cleaned, f"{out}/data", f"{out}/checkpoint")
+    clean_increments(_posts(spark, root), f"{out}/data", f"{out}/checkpoint", profile)
     return spark.read.schema(CLEAN_SCHEMA).json(f"{out}/data").select(
         "id", "text", "total_tokens", "formatted_text", "split"
     )
@@ -287,6 +269,5 @@ def stream_clean(spark: SparkSession, root: str, out: str, profile: Profile = LO
 
 def stream_funnel(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Stage counts over the whole posts stream of ``root`` (cluster rules)."""
-    use_rocksdb_state(spark)
-    funnel_streams(_posts_factory(spark, root), out, CLUSTER)
+    count_increments(_posts(spark, root), out, CLUSTER)
     return funnel_final(spark, out)

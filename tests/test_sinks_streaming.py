@@ -132,13 +132,13 @@ def test_stream_clean_drops_ids_seen_before_a_restart(spark, scratch):
         for f in glob.glob(f"{folder}/tmp{i}/*.parquet"):
             os.rename(f, f"{folder}/posts-{i}.parquet")
     out, ck = f"{scratch}/out", f"{scratch}/ck"
-    sj.write_clean_stream(sj.clean_stream(sj.posts_stream(spark, folder, "posts-*.parquet", max_bytes_per_trigger=1), LOCAL), out, ck)
+    sj.clean_increments(sj.posts_stream(spark, folder, "posts-*.parquet", max_bytes_per_trigger=1), out, ck, LOCAL)
     spark.createDataFrame(batch2, "seq long, id string, text string").select(
         *[F.col(f.name) if f.name in ("seq", "id", "text") else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
     ).coalesce(1).write.parquet(f"{folder}/tmp1")
     for f in glob.glob(f"{folder}/tmp1/*.parquet"):
         os.rename(f, f"{folder}/posts-1.parquet")
-    sj.write_clean_stream(sj.clean_stream(sj.posts_stream(spark, folder, "posts-*.parquet", max_bytes_per_trigger=1), LOCAL), out, ck)
+    sj.clean_increments(sj.posts_stream(spark, folder, "posts-*.parquet", max_bytes_per_trigger=1), out, ck, LOCAL)
     ids = sorted(r["id"] for r in spark.read.schema(sj.CLEAN_SCHEMA).json(out).collect())
     assert ids == ["a", "b", "c"]
 
@@ -245,7 +245,7 @@ def test_random_split_run_keeps_the_cleaned_rows(spark):
 def test_stream_clean_with_a_long_dedup_horizon_matches_full_dedup(spark, scratch):
     root = data_set("sf0.01")
     full = {r["id"] for r in jobs.stream_clean(spark, root).collect()}
-    bounded = sj.clean_stream(sj.posts_stream(spark, root, "posts*.parquet"), LOCAL, dedup_horizon="3650 days")
+    bounded = sj.clean_stream(sj.posts_stream(spark, root, "posts*.parquet"), "3650 days", LOCAL)
     sj.write_clean_stream(bounded, f"{scratch}/out", f"{scratch}/ck")
     ids = [r["id"] for r in spark.read.schema(sj.CLEAN_SCHEMA).json(f"{scratch}/out").collect()]
     assert len(ids) == len(set(ids))
