@@ -56,6 +56,36 @@ def test_failed_update_leaves_the_set_as_it_was(spark, scratch):
     assert _texts(spark, root) == {("a", "1"): LONG}
 
 
+def test_a_delivery_rewrites_only_the_buckets_it_changes(spark, scratch):
+    before = {}
+
+    def publish(*rows):
+        row = rf.publish_delivery(spark.createDataFrame(rows, POSTS), scratch, buckets=32)
+        after = rf._manifest(spark, scratch)[1]
+        moved = {b for b in after if after[b] != before.get(b)}
+        assert before.keys() <= after.keys() and len(moved) == row["rewritten"]
+        before.update(after)
+        return moved
+
+    first = [_post("a", str(k), k, LONG) for k in range(200)]
+    assert len(publish(*first)) == 32
+    assert len(publish(_post("a", "7", 900, f"{LONG} new"), _post("a", "8", 0, f"{LONG} older"))) == 1
+    assert publish(*first) == set()
+    assert _texts(spark, scratch) == {("a", str(k)): LONG + " new" * (k == 7) for k in range(200)}
+
+
+def test_an_update_that_fails_while_it_writes_changes_nothing(spark, scratch, monkeypatch):
+    rf.publish_delivery(spark.createDataFrame([_post("a", "1", 1, LONG)], POSTS), scratch)
+    newer = spark.createDataFrame([_post("a", "1", 2, f"{LONG} new"), _post("b", "1", 3, LONG)], POSTS)
+    with monkeypatch.context() as broken:
+        broken.setattr(rf, "MANIFEST_SCHEMA", "bucket int, folder date")
+        with pytest.raises(Exception):
+            rf.publish_delivery(newer, scratch)
+    assert _texts(spark, scratch) == {("a", "1"): LONG}
+    assert rf.publish_delivery(newer, scratch)["version"] == 2
+    assert _texts(spark, scratch) == {("a", "1"): f"{LONG} new", ("b", "1"): LONG}
+
+
 def test_monthly_deliveries_hold_every_post_once(spark):
     rows = [("a", str(i), i, LONG, t) for i, t in enumerate([dt.datetime(2024, 12, 31, 23, 59, 59), dt.datetime(2025, 1, 1), None, dt.datetime(2025, 1, 31, 12)])]
     months = [sorted(r["seq"] for r in m.collect()) for m in rf.monthly_deliveries(spark.createDataFrame(rows, POSTS))]
