@@ -46,7 +46,7 @@ from corpusmill.sources.sinks import export_shards, manifest_totals, write_order
 
 
 def summarize_keys(
-    df: DataFrame, profile: Profile = CLUSTER, key: str = "id", text: str = "text", order_by="seq"
+    df: DataFrame, profile: Profile = CLUSTER, key: str = "id", text: str = "text", order_by="seq", only_kept_texts: bool = False
 ) -> DataFrame:
     """One row per key: its rows, its non-blank rows and its first non-blank row.
 
@@ -56,22 +56,22 @@ def summarize_keys(
     hides a good one, and the dedup happens before any length filter.  Trimming
     and the estimate are computed once per row before the shuffle and travel
     with it; the aggregation has a map-side partial step, so a key repeated
-    across a large share of the corpus is collapsed inside each input task.
+    across a large share of the corpus is collapsed inside each input task.  With
+    ``only_kept_texts`` a text travels only if its length passes the filter (it is null
+    otherwise): most bytes of a corpus are in texts that are too long to be kept.
     """
     ws = profile.whitespace
-    non_blank = ~is_blank(text, ws)
-    trimmed = normalize_text(text, ws)
+    trimmed = df.withColumn("_non_blank", ~is_blank(text, ws)).withColumn(text, normalize_text(text, ws))
+    counted = trimmed.withColumn("total_tokens", estimate_tokens(text, ws, profile.factor, normalize=False))
+    if only_kept_texts:
+        kept = in_token_range("total_tokens", profile.min_tokens, profile.max_tokens)
+        counted = counted.withColumn(text, F.when(kept, F.col(text)))
     others = [c for c in df.columns if c not in (key, text)]
-    first = F.struct(
-        *[F.col(c) for c in others],
-        trimmed.alias(text),
-        estimate_tokens(trimmed, ws, profile.factor, normalize=False).alias("total_tokens"),
-    )
-    order = _order_value(order_by)
-    return df.groupBy(key).agg(
+    first = F.struct(*others, text, "total_tokens")
+    return counted.groupBy(key).agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(non_blank).alias("non_blank_rows"),
-        F.min_by(first, F.when(non_blank, order)).alias("_first"),
+        F.count_if("_non_blank").alias("non_blank_rows"),
+        F.min_by(first, F.when(F.col("_non_blank"), _order_value(order_by))).alias("_first"),
     )
 
 
@@ -84,7 +84,9 @@ def _deduplicated(summary: DataFrame, key: str) -> DataFrame:
     return summary.filter(F.col("non_blank_rows") > 0).select(key, "_first.*")
 
 
-def clean(df: DataFrame, profile: Profile = CLUSTER, key: str = "id", text: str = "text", order_by="seq") -> DataFrame:
+def clean(
+    df: DataFrame, profile: Profile = CLUSTER, key: str = "id", text: str = "text", order_by="seq", only_kept_texts: bool = False
+) -> DataFrame:
     """Blank removal, dedup, normalisation and token estimate, before the length filter.
 
     The first non-blank row by ``order_by`` survives, which is also a valid "any
@@ -93,7 +95,7 @@ def clean(df: DataFrame, profile: Profile = CLUSTER, key: str = "id", text: str
     this function does not return.
     """
     non_blank = df.filter(~is_blank(text, profile.whitespace))
-    return _deduplicated(summarize_keys(non_blank, profile, key, text, order_by), key)
+    return _deduplicated(summarize_keys(non_blank, profile, key, text, order_by, only_kept_texts), key)
 
 
 def _order_list(order_by) -> list[str]:
@@ -137,7 +139,8 @@ def preprocess(
     ``split`` overrides the profile's split method: ``"by_key"``, ``"random"`` or
     ``"exact"``.  With ``keep_order`` the order columns are kept as well.
     """
-    kept = _template(clean(_input(df, profile, key, text, order_by), profile, key, text, order_by), profile, text)
+    cleaned = clean(_input(df, profile, key, text, order_by), profile, key, text, order_by, only_kept_texts=True)
+    kept = _template(cleaned, profile, text)
     out = _split(kept, split or profile.split, profile, key, order_by)
     columns = [*(_order_list(order_by) if keep_order else []), *profile.columns, "split"]
     return out.select(*columns)
@@ -178,7 +181,7 @@ def run_preprocess(
     """
     spark = df.sparkSession
     method = split or profile.split
-    summary = summarize_keys(_input(df, profile, key, text, order_by), profile, key, text, order_by)
+    summary = summarize_keys(_input(df, profile, key, text, order_by), profile, key, text, order_by, only_kept_texts=True)
     first_tokens = F.when(F.col("non_blank_rows") > 0, F.col("_first.total_tokens"))
     kept_flag = (F.col("non_blank_rows") > 0) & in_token_range(first_tokens, profile.min_tokens, profile.max_tokens)
     stages = Observation("stages")
