@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpusmill.config import ACCUMULATION, MICRO_BATCH, SEED, SHARD_BYTES
+from corpusmill.config import ACCUMULATION, MICRO_BATCH, SEED
 from corpusmill.functions.text import seeded_hash
 from corpusmill.session import checkpointed
 
@@ -384,27 +384,6 @@ def seeded_shuffle(
     return seeded_positions(df, key, seed, out, rows_per_bucket)[0]
 
 
-def assign_shards(
-    df: DataFrame,
-    order_by="seq",
-    size: Column | str = "bytes",
-    target_bytes: int = SHARD_BYTES,
-    out: str = "shard",
-    **bucket_options,
-) -> DataFrame:
-    """Group consecutive records into shards of about ``target_bytes``.
-
-    ``shard = bytes_before // target_bytes`` where ``bytes_before`` is the running
-    size of all earlier records.  A record is never split, shard numbers never
-    decrease along the order (gaps appear when one record spans a whole target),
-    each shard stays below the target plus its last record, and every shard but
-    the last holds at least the target minus the largest record.
-    """
-    size_col = F.col(size) if isinstance(size, str) else size
-    with_before = with_prefix_sums(df, order_by, {"_before": size_col}, **bucket_options)
-    return with_before.withColumn(out, F.expr(f"_before div {int(target_bytes)}").cast("int")).drop("_before")
-
-
 def assign_batches(
     df: DataFrame, pos: str = "pos", batch: int = MICRO_BATCH, accumulation: int = ACCUMULATION
 ) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from corpusmill.config import SHARD_BYTES
 from corpusmill.functions.text import json_line, line_bytes
-from corpusmill.operators.order import BYTES_PER_BUCKET, assign_shards
+from corpusmill.operators.order import BYTES_PER_BUCKET
+from corpusmill.operators.shards import assign_shards
 from corpusmill.session import checkpointed
 
 MIB = 1024 * 1024

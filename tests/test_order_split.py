@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from corpusmill.operators import order as od
+from corpusmill.operators import shards as sh
 from corpusmill.operators import split as sp
+from corpusmill.plans.sql import reference_sql
 from corpusmill.sources.tables import read_posts
+from tests.compare import duck_rows
 from tests.conftest import data_set
 
 SMALL_BUCKETS = {"rows_per_bucket": 40, "max_buckets": 64}
@@ -115,14 +119,14 @@ def test_split_leakage_matches_brute_force(posts):
 
 def test_assign_shards_small_case(spark):
     df = spark.createDataFrame([(i, s) for i, s in enumerate([4, 4, 4, 25, 1])], "seq long, bytes long")
-    got = [r["shard"] for r in od.assign_shards(df, "seq", "bytes", 10).orderBy("seq").collect()]
-    assert got == [0, 0, 0, 1, 3]
+    got = [r["shard"] for r in sh.assign_shards(df, "seq", "bytes", 10).orderBy("seq").collect()]
+    assert got == [0, 0, 0, 1, 2]
 
 
 def test_assign_shards_bounds(posts):
     sized = posts.select("seq", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("bytes"))
     target = 60_000
-    rows = od.assign_shards(sized, "seq", "bytes", target, **SMALL_BUCKETS).orderBy("seq").collect()
+    rows = sh.assign_shards(sized, "seq", "bytes", target, **SMALL_BUCKETS).orderBy("seq").collect()
     shards = [r["shard"] for r in rows]
     assert shards == sorted(shards)
     largest = max(r["bytes"] for r in rows)
@@ -137,6 +141,38 @@ def test_assign_shards_bounds(posts):
             assert total >= target - largest
 
 
+def _written_shards(sizes, target):
+    """Shard of each record when one writer flushes its buffer as soon as it holds the target."""
+    out, shard, held = [], 0, 0
+    for size in sizes:
+        out.append(shard)
+        held += size
+        if held >= target:
+            shard, held = shard + 1, 0
+    return out
+
+
+@pytest.mark.parametrize("shape", ["mixed", "equal", "giants"])
+@pytest.mark.parametrize("max_ranges", [4096, 5])
+def test_shards_equal_those_of_a_sequential_writer(spark, monkeypatch, shape, max_ranges):
+    monkeypatch.setattr(sh, "SHARDS_PER_RANGE", 3)
+    monkeypatch.setattr(sh, "MAX_RANGES", max_ranges)
+    draw = random.Random(7)
+    size = {"mixed": lambda k: draw.randint(1, 40), "equal": lambda k: 7, "giants": lambda k: draw.choice([1, 2, 3, 90, 120, 1000])}[shape]
+    sizes = [size(k) for k in range(3000)]
+    table = spark.createDataFrame([(3 * k, s) for k, s in enumerate(sizes)], "seq long, bytes long").repartition(4)
+    rows = sh.assign_shards(table, "seq", "bytes", 100, rows_per_bucket=500).orderBy("seq").collect()
+    assert [r["shard"] for r in rows] == _written_shards(sizes, 100)
+
+
+def test_small_shards_equal_the_reference_sql(posts):
+    sized = posts.select("seq", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("bytes"))
+    rows = sh.assign_shards(sized, "seq", "bytes", 60_000).select("seq", "shard", "bytes").collect()
+    _, expected = duck_rows(data_set("sf0.01"), reference_sql()["assign_shards"].replace("52428800", "60000"))
+    assert sorted(map(tuple, rows)) == sorted(tuple(map(int, r)) for r in expected)
+    assert max(r["shard"] for r in rows) > 10
+
+
 def test_assign_batches_steps(spark):
     df = od.with_position(spark.range(33).withColumnRenamed("id", "seq"), "seq")
     steps = od.training_steps(od.assign_batches(df).withColumn("text", F.lit("ab")), F.char_length("text"))

@@ -130,7 +130,7 @@ def test_first_n_is_a_pushed_range_filter(spark):
 
 def test_shard_export_moves_records_once(spark):
     from corpusmill.functions.text import json_line, line_bytes
-    from corpusmill.operators.order import assign_shards
+    from corpusmill.operators.shards import assign_shards
 
     posts = read_posts(spark, ROOT).select("seq", "id", "text", "created")
     lines = posts.withColumn("_line", json_line("id", "text", "created")).withColumn("_bytes", line_bytes("_line"))
