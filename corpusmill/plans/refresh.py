@@ -136,11 +136,17 @@ def published_records(spark: SparkSession, root: str, profile: Profile = CLUSTER
 
 def monthly_deliveries(posts: DataFrame, fetched_at: str = "fetched_at") -> Iterator[DataFrame]:
     """``posts`` by calendar month (UTC) of ``fetched_at``, in order; each month is a range that the reader can skip to."""
+    for _, delivery in posts_by_month(posts, fetched_at):
+        yield delivery
+
+
+def posts_by_month(posts: DataFrame, fetched_at: str = "fetched_at") -> Iterator[tuple[dt.date | None, DataFrame]]:
+    """The first day of each month, or None for posts without a time, and the month's posts."""
     utc = F.to_utc_timestamp(fetched_at, F.current_timezone())
     for year, month in posts.select(F.year(utc), F.month(utc)).distinct().orderBy(F.year(utc), F.month(utc)).collect():
         if year is None:
-            yield posts.filter(F.col(fetched_at).isNull())
+            yield None, posts.filter(F.col(fetched_at).isNull())
             continue
         start = dt.datetime(year, month, 1, tzinfo=dt.timezone.utc)
         end = dt.datetime(year + month // 12, month % 12 + 1, 1, tzinfo=dt.timezone.utc)
-        yield posts.filter((F.col(fetched_at) >= F.lit(start)) & (F.col(fetched_at) < F.lit(end)))
+        yield start.date(), posts.filter((F.col(fetched_at) >= F.lit(start)) & (F.col(fetched_at) < F.lit(end)))

@@ -172,9 +172,14 @@ def read_corpus_files(
     return number_records(records).select("pos", "file", "id", "text", "created", CORRUPT)
 
 
-def scan_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of all JSON Lines files under ``folder``, with :data:`FILE_ORDER` giving their order."""
+def scan_records(spark: SparkSession, folder: str, first_file: str | None = None, last_file: str | None = None) -> DataFrame:
+    """Records of all JSON Lines files under ``folder``, with :data:`FILE_ORDER` giving their order.
+
+    With ``first_file`` and ``last_file`` only the files from one to the other, by path, are read.
+    """
     lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    if first_file is not None:
+        lines = lines.filter(F.col("_metadata.file_path").between(first_file, last_file))
     ordered = lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block_start"),

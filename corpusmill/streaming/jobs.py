@@ -233,6 +233,36 @@ def funnel_final(spark: SparkSession, out: str) -> DataFrame:
     return latest.unpivot([], STAGES, "metric", "value")
 
 
+ARRIVAL_SCHEMA = "day date, source string, records long, blank long, bytes long"
+
+
+def count_arrivals(stream: DataFrame, out: str, profile: Profile = CLUSTER, stop_after_batches: int | None = None) -> None:
+    """Count posts, unusable texts and bytes per fetch day (UTC) and community while posts stream in.
+
+    Each increment's counts go to ``<out>/counts/batch=<n>``; one that runs again replaces
+    them.  A post counts on the day it was fetched, however late it arrives.  After each
+    increment :func:`arrivals` gives the totals so far.
+    """
+    stream.sparkSession.createDataFrame([], ARRIVAL_SCHEMA).write.mode("ignore").json(f"{out}/counts/batch=-1")
+    day = F.to_date(F.to_utc_timestamp("fetched_at", F.current_timezone())).alias("day")
+
+    def store(batch: DataFrame, epoch: int) -> None:
+        counts = batch.groupBy(day, "source").agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(is_blank("text", profile.whitespace)).alias("blank"),
+            F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes"),
+        )
+        counts.write.mode("overwrite").json(f"{out}/counts/batch={epoch}")
+
+    _run(stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{out}/checkpoint"), stop_after_batches=stop_after_batches)
+
+
+def arrivals(spark: SparkSession, out: str) -> DataFrame:
+    """What :func:`count_arrivals` has counted so far, one row per day and community."""
+    counts = spark.read.schema(ARRIVAL_SCHEMA).json(f"{out}/counts")
+    return counts.groupBy("day", "source").agg(*[F.sum(c).alias(c) for c in ("records", "blank", "bytes")])
+
+
 # Jobs over a data set folder ---------------------------------------------------------------
 
 
@@ -271,3 +301,9 @@ def stream_funnel(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Stage counts over the whole posts stream of ``root`` (cluster rules)."""
     count_increments(_posts(spark, root), out, CLUSTER)
     return funnel_final(spark, out)
+
+
+def stream_arrivals(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Posts, unusable texts and bytes per fetch day and community of the posts stream of ``root``."""
+    count_arrivals(_posts(spark, root), out)
+    return arrivals(spark, out)
