@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +42,12 @@ def _byte_chars() -> dict[int, int]:
 
 _BYTE_CHARS = _byte_chars()
 
+_MARKS = tuple(".,;:!?")
+
 SLICE_BYTES = 8 << 20
 CACHE_PIECES = 500_000
+#: Rows to encode at once: the more, the fewer words are looked up again.
+ENCODED_ROWS = 2048
 
 
 class _Table:
@@ -54,8 +59,10 @@ class _Table:
         self.used = 0
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
+        self.uses = np.zeros(0, np.int32)  # lookups that asked for the piece
 
-    def add(self, pieces: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+    def add(self, pieces: list[str], ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Remember new pieces; returns their slots."""
         if self.used + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids[: self.used], np.zeros(self.used + 2 * len(ids), np.uint32)])
         self.ids[self.used : self.used + len(ids)] = ids
@@ -63,7 +70,19 @@ class _Table:
         self.slots.update(zip(pieces, range(first, first + len(pieces))))
         self.starts = np.concatenate([self.starts, self.used + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
+        self.uses = np.concatenate([self.uses, np.zeros(len(pieces), np.int32)])
         self.used += len(ids)
+        return np.arange(first, first + len(pieces))
+
+    def common(self, most: int) -> _Table:
+        """A new table of the ``most`` pieces that were asked for most often, without those asked for only once."""
+        often = np.argsort(-self.uses, kind="stable")[:most]
+        often = often[self.uses[often] > 1]
+        words, n = list(self.slots), self.lengths[often]
+        inner = np.arange(int(n.sum())) - np.repeat(np.cumsum(n) - n, n)
+        table = _Table()
+        table.add([words[k] for k in often.tolist()], self.ids[np.repeat(self.starts[often], n) + inner], n)
+        return table
 
 
 class PieceEncoder:
@@ -85,16 +104,19 @@ class PieceEncoder:
         self.model = tokenizer.model
         self.words = words
         self.keeps_space = keeps_space
+        # Nearly all pieces are letters, at most with a mark behind them; most patterns leave those whole.
+        runs = ["aB", "Ab", "\u00c9\u6f22\u044f", "b" * 300]
+        self.keeps_letters = words is not None and all(words.findall(r + m) == [r, *m] for r in runs for m in ["", *_MARKS])
         self.tables = {"": _Table(), " ": _Table()}
         self.known: dict[str, list[int]] = {}
 
     def _normalize(self, pieces: list[str]) -> list[str]:
         if self.tokenizer.normalizer is None:
             return pieces
-        joined = "\n".join(pieces)
-        if joined.count("\n") == len(pieces) - 1 and max(joined, default="") < "\u0250":
+        joined = "\0".join(pieces)
+        if joined.count("\0") == len(pieces) - 1 and max(joined, default="") < "\u0250":
             # Python's case rules and the tokenizer's agree on Latin letters.
-            return unicodedata.normalize("NFC", joined).lower().split("\n")
+            return unicodedata.normalize("NFC", joined).lower().split("\0")
         return [self.tokenizer.normalizer.normalize_str(p) for p in pieces]
 
     def _encode_word(self, word: str) -> list[int]:
@@ -110,7 +132,14 @@ class PieceEncoder:
             self.known = {}
         known, find, ids, ends = self.known, self.words.findall, [], []
         for piece in self._normalize(pieces):
-            for word in find(piece):
+            letters = piece[1:] if piece[:1] == " " else piece
+            if self.keeps_letters and letters.isalpha():
+                cut = (piece,)
+            elif self.keeps_letters and letters[-1:] in _MARKS and letters[:-1].isalpha():
+                cut = (piece[:-1], piece[-1])
+            else:
+                cut = find(piece)
+            for word in cut:
                 got = known.get(word)
                 if got is None:
                     got = known[word] = self._encode_word(word)
@@ -123,12 +152,14 @@ class PieceEncoder:
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.tables[lead].slots) + len(distinct) > CACHE_PIECES:
-            self.tables[lead] = _Table()
+            self.tables[lead] = self.tables[lead].common(CACHE_PIECES // 2)
         table = self.tables[lead]
-        new = [w for w in distinct if w not in table.slots]
-        if new:
-            table.add(new, *self._encode_pieces([lead + w.replace(_INNER, " ") for w in new] if self.keeps_space else new))
-        slots = np.fromiter(map(table.slots.__getitem__, distinct), np.int64, len(distinct))
+        slots = np.fromiter(map(table.slots.get, distinct, repeat(-1)), np.int64, len(distinct))
+        missing = np.flatnonzero(slots < 0)
+        if len(missing):
+            new = [distinct[k] for k in missing.tolist()]
+            slots[missing] = table.add(new, *self._encode_pieces([lead + w.replace(_INNER, " ") for w in new] if self.keeps_space else new))
+        table.uses[slots] += 1
         slots = slots[coded.indices.to_numpy()] if len(distinct) else slots
         return table.starts[slots], table.lengths[slots]
 

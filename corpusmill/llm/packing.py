@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.llm.encoding import piece_encoder
+from corpusmill.llm.encoding import ENCODED_ROWS, piece_encoder
 from corpusmill.shipping import ship_package
 
 CAPACITY = 2048
@@ -151,8 +151,8 @@ def pack_documents(
         sequence = TaskContext.get().partitionId() << 36
         doc_ids, flat, sizes, held = [], [], [], 0
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.slice(at, 512)
+            for at in range(0, len(batch), ENCODED_ROWS):
+                part = batch.slice(at, ENCODED_ROWS)
                 ids, lengths = encoder.encode(part["text"])
                 closed = np.insert(ids, np.cumsum(lengths), end_id)
                 cut = 0

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corpusmill.llm.encoding import piece_encoder
+from corpusmill.llm.encoding import ENCODED_ROWS, piece_encoder
 from corpusmill.shipping import ship_package
 
 SCALE_BITS = 20
@@ -163,8 +163,8 @@ def write_token_files(
             return pa.RecordBatch.from_pylist([row], SEGMENT)
 
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                rows = batch.slice(at, 256)
+            for at in range(0, len(batch), ENCODED_ROWS):
+                rows = batch.slice(at, ENCODED_ROWS)
                 ids, n = encoder.encode(rows["text"])
                 flat.append(np.insert(ids, np.cumsum(n), end_id))
                 doc_ids.append(np.array(rows["doc_id"].to_pylist(), object))
