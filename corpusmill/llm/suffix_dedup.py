@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusmill.llm.hashing import hash_spans, text_slices
@@ -233,19 +233,21 @@ def _repeats(blocks: list[dict], length: int, spread: bool) -> Iterator[pa.Recor
     earliest = np.repeat(doc[new], np.diff(np.r_[new, len(key)]))
     ends = np.cumsum(counts)
 
-    def ranges(first: np.ndarray, n: np.ndarray | int, suffix: pa.Array) -> pa.RecordBatch:
-        run = np.searchsorted(ends, first, side="right")
-        start = starts[run] + first - (ends - counts)[run]
-        return pa.RecordBatch.from_pydict({"doc_id": ids[run], "start": start, "end": start + n + length - 1, "suffix": suffix})
-
-    found = np.sort(some[order[earliest < doc]])
-    run = np.searchsorted(ends, found, side="right")
-    edge = np.r_[True, (np.diff(found) != 1) | (np.diff(run) != 0)][: len(found)]
-    first = np.flatnonzero(edge)
-    yield ranges(found[first], np.diff(np.r_[first, len(found)]), pa.nulls(len(first), pa.int64()))
+    def ranges(found: np.ndarray, with_hashes: bool) -> pa.RecordBatch:
+        """Suffixes as ranges of those that start next to each other in one run."""
+        run = np.searchsorted(ends, found, side="right")
+        first = np.flatnonzero(np.r_[True, (np.diff(found) != 1) | (np.diff(run) != 0)][: len(found)])
+        bounds = np.r_[first, len(found)]
+        own, n = run[first], np.diff(bounds)
+        start = starts[own] + found[first] - (ends - counts)[own]
+        suffixes = pa.nulls(len(first), pa.list_(pa.int64()))
+        if with_hashes:
+            suffixes = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes[found].view(np.int64)))
+        return pa.RecordBatch.from_pydict({"doc_id": ids[own], "start": start, "end": start + n + length - 1, "suffixes": suffixes})
+
+    yield ranges(np.sort(some[order[earliest < doc]]), False)
     if spread:
-        least = earliest == doc
-        yield ranges(some[order[least]], 1, pa.array(key[least].view(np.int64)))
+        yield ranges(np.sort(some[order[earliest == doc]]), True)
 
 
 def repeated_ranges(docs: DataFrame, length: int = LENGTH, frequent: int = FREQUENT_DOCS) -> DataFrame:
@@ -266,14 +268,17 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, frequent: int = FREQU
 
     tables = shared_anchors(docs, parts, length, frequent)
     sent = _send_runs(docs, parts, length, tables).repartition("part").sortWithinPartitions("part")
-    found = sent.mapInArrow(run, "doc_id long, start long, end long, suffix long")
+    found = sent.mapInArrow(run, "doc_id long, start long, end long, suffixes array<long>")
     if len(tables) == 1:
-        return found.drop("suffix")
+        return found.drop("suffixes")
     found = checkpointed(found, "passages")
-    spread = found.filter("suffix is not null")
-    least = spread.groupBy("suffix").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("last")).filter("least < last")
-    later = spread.join(least, "suffix").filter("doc_id > least").select(found.columns)
-    return found.filter("suffix is null").union(later).drop("suffix")
+    spread = found.select("doc_id", "start", F.posexplode("suffixes").alias("place", "suffix"))
+    start = F.col("start") + F.col("place")
+    # Each task sent a suffix once for its earliest document, so few rows share one.
+    least = F.min("doc_id").over(Window.partitionBy("suffix"))
+    later = spread.select("doc_id", start.alias("start"), "suffix").withColumn("least", least).filter("doc_id > least")
+    later = later.select("doc_id", "start", (F.col("start") + length).alias("end"))
+    return found.filter("suffixes is null").drop("suffixes").union(later)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, frequent: int = FREQUENT_DOCS) -> DataFrame:
