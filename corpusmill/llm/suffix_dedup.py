@@ -44,6 +44,8 @@ FILTER_BITS = 27
 FREQUENT_DOCS = 10_000
 SPREAD_PARTS = 64
 HELD_BYTES = 32 << 20
+#: Anchors that a task gathers before it sends them: the more, the fewer and larger the blocks.
+SENT_ANCHORS = 4 << 20
 POSITION_BITS = np.uint64(25)
 # Positions count from the start of a stretch, so that they fit their bits however long a text is.
 STRETCH_BYTES = 4 << 20
@@ -101,17 +103,31 @@ def shared_anchors(docs: DataFrame, parts: int, length: int, frequent: int) -> n
     sections, table_bytes = 128, 1 << FILTER_BITS >> 3
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def blocks() -> pa.RecordBatch:
+            """The anchors held, in order, cut into parts; parts without any are left out."""
+            anchors = np.sort(np.concatenate(held))
+            bounds = np.searchsorted(anchors, np.arange(parts + 1) * ((1 << 48) / parts))
+            bounds[-1] = len(anchors)
+            some = np.flatnonzero(np.diff(bounds))
+            raw = anchors.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+            cut = [raw[bounds[k] : bounds[k + 1]].tobytes() for k in some]
+            return pa.RecordBatch.from_pydict({"part": some.astype(np.int32), "block": pa.array(cut, pa.binary())})
+
         for batch in batches:
             for _, data, offsets in text_slices(batch["text"], SLICE_BYTES):
                 anchors, first, _ = suffix_runs(data, offsets, length)
                 doc = np.searchsorted(offsets, first, side="right").astype(np.uint64)
-                # Once per document: the document is mixed in to find repeats, then taken out again.
+                # Once per document: the document is mixed in to find repeats.
                 salt = doc * np.uint64(0x9E3779B97F4A7C15)
-                anchors = np.sort(anchors[np.unique(anchors ^ salt, return_index=True)[1]]) >> np.uint64(16)
-                bounds = np.searchsorted(anchors, np.arange(parts + 1) * ((1 << 48) / parts))
-                bounds[-1] = len(anchors)
-                blocks = [anchors[a:b].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes() for a, b in zip(bounds, bounds[1:])]
-                yield pa.RecordBatch.from_pydict({"part": np.arange(parts, dtype=np.int32), "block": pa.array(blocks, pa.binary())})
+                held.append(anchors[np.unique(anchors ^ salt, return_index=True)[1]] >> np.uint64(16))
+                size += len(held[-1])
+                if size > SENT_ANCHORS:
+                    yield blocks()
+                    held, size = [], 0
+        if size:
+            yield blocks()
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables, held, part = np.zeros((2, table_bytes), np.uint8), [], None
