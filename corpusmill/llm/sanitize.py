@@ -17,10 +17,12 @@ all of them by chance.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.llm.expressions import let
+from corpusmill.llm.expressions import let, running
 from corpusmill.session import checkpointed
 
 KINDS = ("email", "ip", "card", "phone")
@@ -35,6 +37,7 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){15}", "phone": r"\+[0-9]"}
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 TERM = r"[\p{L}\p{N}]{3,}"
+BLOCK_CHARS = 256
 
 MIN_TEXTS = 2
 # How likely a word that has nothing to do with an entity may be to occur in documents with it only.
@@ -47,18 +50,18 @@ LABELS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]"
 def locate(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches: array of (start, end, value), in code points, end exclusive."""
     found = F.regexp_extract_all(text, F.lit(f"({pattern})"), 1)
-    pieces = F.zip_with(
-        found, F.slice(F.split(text, pattern, -1), 1, F.size(found)), lambda m, gap: F.struct(m.alias("value"), F.char_length(gap).alias("gap"))
+    gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
+    matches = F.zip_with(
+        found, gaps, lambda m, gap: F.struct(m.alias("value"), F.char_length(m).alias("length"), F.char_length(gap).alias("gap"))
     )
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
-    def step(a: Column, p: Column) -> Column:
-        start = a["at"] + p["gap"]
-        end = start + F.char_length(p["value"])
-        match = F.struct(start.alias("start"), end.alias("end"), p["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(a["found"], F.array(match)).alias("found"))
+    def place(matches: Column) -> Column:
+        ends = running(F.transform(matches, lambda m: m["gap"] + m["length"]), lambda a, b: a + b)
+        return F.zip_with(
+            matches, ends, lambda m, end: F.struct((end - m["length"]).alias("start"), end.alias("end"), m["value"].alias("value"))
+        )
 
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda a: a["found"])
+    return let(matches, place)
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -121,7 +124,7 @@ def _holders(found: DataFrame, min_texts: int) -> DataFrame:
 
 
 def disclosing_terms(docs: DataFrame, found: DataFrame, min_texts: int, generalise_at: float, remove_at: float) -> DataFrame:
-    """``version`` of each text with ``marks``, a map from its disclosing terms to what becomes of them."""
+    """``version`` and ``term`` of the disclosing terms of each text, with the ``kind`` of what becomes of them."""
     total = docs.count()
     # Words that a document holds only as parts of its entities don't count as words of it.
     counts = docs.select(F.explode(_terms(F.col("text"))).alias("term"), F.lit(1).cast("long").alias("n"))
@@ -141,8 +144,7 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, min_texts: int, generali
     disclosure = _disclosure(F.col("together"), F.col("with_term"), F.col("with_entity"), total)
     kind = F.when(disclosure >= remove_at, "removed").otherwise("general")
     disclosing = scored.filter(evident & (disclosure >= generalise_at)).select("group", "term", kind.alias("kind"))
-    marks = pairs.join(disclosing, ["group", "term"]).groupBy("version", "term").agg(F.max("kind").alias("kind"))
-    return marks.groupBy("version").agg(F.map_from_entries(F.collect_list(F.struct("term", "kind"))).alias("marks"))
+    return pairs.join(disclosing, ["group", "term"]).groupBy("version", "term").agg(F.max("kind").alias("kind"))
 
 
 def find_spans(
@@ -160,40 +162,62 @@ def find_spans(
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text", entities(F.col("text")).alias("spans"))
     found = texts.filter(F.size("spans") > 0).groupBy("doc_id", "version")
     found = found.agg(F.first("text").alias("text"), F.first("spans").alias("spans"), F.count("*").alias("copies"))
-    found = found.withColumn("terms", _terms(mask(F.col("text"), F.col("spans"), dict.fromkeys(KINDS, " "))))
-    found = checkpointed(found.withColumn("inner", F.array_except(_terms(F.col("text")), "terms")), "entities")
-    marks = disclosing_terms(docs.select("text"), found, min_texts, generalise_at, remove_at)
-
-    def disclosing(word: Column) -> Column:
-        # A part of an entity goes with the entity.
-        covered = F.exists("spans", lambda s: (s["start"] < word["end"]) & (s["end"] > word["start"]))
-        return F.col("marks")[F.lower(word["value"])].isNotNull() & ~covered
-
-    words = F.transform(
-        F.filter(locate(F.col("text"), TERM), disclosing),
-        lambda w: F.struct(F.col("marks")[F.lower(w["value"])].alias("kind"), w["start"], w["end"]),
-    )
+    found = found.withColumn("plain", blank(F.col("text"), F.col("spans"))).withColumn("terms", _terms(F.col("plain")))
+    found = found.withColumn("inner", F.array_except(_terms(F.col("text")), "terms")).drop("text")
+    found = checkpointed(found, "entities")
+    marks = checkpointed(disclosing_terms(docs.select("text"), found, min_texts, generalise_at, remove_at), "marks")
+
+    # Every place of a disclosing term, once per text; parts of entities are blank and go with the entity.
+    marked = found.select("version", "plain").join(marks.select("version").distinct(), "version", "left_semi").dropDuplicates(["version"])
+    places = marked.select("version", F.explode(locate(F.col("plain"), TERM)).alias("word"))
+    places = places.select("version", F.lower("word.value").alias("term"), "word.start", "word.end").join(marks, ["version", "term"])
+    terms = places.groupBy("version").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("terms"))
     none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
     spans = F.transform("spans", lambda s: F.struct(s["kind"], s["start"], s["end"]))
-    return found.join(marks, "version", "left").select(
-        "doc_id", "version", spans.alias("spans"), F.when(F.col("marks").isNull(), none).otherwise(words).alias("terms")
+    return found.drop("terms").join(terms, "version", "left").select(
+        "doc_id", "version", spans.alias("spans"), F.coalesce("terms", none).alias("terms")
     )
 
 
+def _rewrite(text: Column, spans: Column, written: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with ``written(span, at)`` for every span, where ``at`` is how far the spans before it reach.
+
+    Spark finds a place in a string by counting from its start, so the text is first
+    cut into short blocks and every gap is taken from the blocks that hold it.
+    """
+    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s)(.{{1,{BLOCK_CHARS}}})"), 1)
+
+    def cut(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK_CHARS).cast("int")
+        n = F.floor((end - 1) / BLOCK_CHARS).cast("int") - first + 1
+        part = F.array_join(F.slice(blocks, first + 1, n), "")
+        return F.when(end > start, F.substring(part, start % BLOCK_CHARS + 1, end - start)).otherwise("")
+
+    def write(parts: Column) -> Column:
+        ordered, blocks, reach = parts["ordered"], parts["blocks"], parts["reach"]
+
+        def before(i: Column) -> Column:
+            return F.coalesce(F.get(reach, i - 1), F.lit(0))
+
+        pieces = F.transform(
+            ordered, lambda s, i: let(before(i), lambda at: F.concat(cut(blocks, at, s["start"]), written(s, at)))
+        )
+        return F.concat(F.array_join(pieces, ""), cut(blocks, before(F.size(ordered)), F.char_length(text)))
+
+    reach = running(F.transform(ordered, lambda s: s["end"]), F.greatest)
+    return let(F.struct(ordered.alias("ordered"), blocks.alias("blocks"), reach.alias("reach")), write)
+
+
 def mask(text: Column, spans: Column, labels: dict[str, str] = LABELS) -> Column:
     """``text`` with every span replaced by the label of its kind; of overlapping spans the first gives the label."""
     names = F.create_map(*[F.lit(x) for pair in labels.items() for x in pair])
-    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    return _rewrite(text, spans, lambda s, at: F.when(s["start"] >= at, names[s["kind"]]).otherwise(""))
 
-    def step(a: Column, s: Column) -> Column:
-        gap = F.substring(text, a["at"] + 1, F.greatest(s["start"] - a["at"], F.lit(0)))
-        label = F.when(s["start"] >= a["at"], names[s["kind"]]).otherwise("")
-        return F.struct(F.greatest(a["at"], s["end"]).alias("at"), F.concat(a["out"], F.array(gap, label)).alias("out"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    return let(
-        F.aggregate(ordered, start, step), lambda a: F.concat(F.array_join(a["out"], ""), F.substring(text, a["at"] + 1, F.char_length(text)))
-    )
+def blank(text: Column, spans: Column) -> Column:
+    """``text`` with spaces in place of all characters of the spans, so that the others keep their places."""
+    return _rewrite(text, spans, lambda s, at: F.repeat(F.lit(" "), F.greatest(s["end"] - F.greatest(s["start"], at), F.lit(0))))
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:

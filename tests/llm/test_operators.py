@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -169,6 +170,56 @@ def test_terms_far_from_an_entity_are_masked_wherever_they_stand(spark):
     assert all(clean[k] == text for k, text in rows[4:])
 
 
+def test_disclosing_terms_match_brute_force(spark):
+    # Made-up letters: words w0 to w59 with addresses that some of them go with.
+    draw = np.random.default_rng(3)
+    rows = []
+    for k in range(300):
+        who = int(draw.integers(0, 12))
+        said = [f"w{x:03d}" for x in draw.integers(0, 60, 8)]
+        address = f" é{who}x@mail.example.com" if k % 3 == 0 else ""
+        if address or k % 40 == 1:  # some names also occur without the address
+            said += [f"name{who}", f"Team{who // 2}", f"NAME{who}"]
+        rows.append((k, " ".join(draw.permutation(said)) + address + f", nr{k}"))
+    rows.append((300, rows[0][1]))
+    email = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+    word = r"[^\W_]{3,}"
+    plain = {k: re.sub(email, lambda m: " " * len(m[0]), t) for k, t in rows}
+    terms = {k: {w.lower() for w in re.findall(word, t)} for k, t in plain.items()}
+    holders, speakers = defaultdict(set), defaultdict(set)
+    for k, t in rows:
+        for value in re.findall(email, t):
+            holders[value].add(k)
+        for w in terms[k]:
+            speakers[w].add(k)
+    marks = defaultdict(dict)
+    for held in holders.values():
+        for w in set().union(*(terms[k] for k in held)):
+            both = held & speakers[w]
+            texts = {dict(rows)[k] for k in both}
+            told = 1 + np.log(len(both) / len(speakers[w])) / np.log((len(rows) + 1) / len(held))
+            if len(texts) >= sa.MIN_TEXTS and (len(held) / len(rows)) ** len(texts) <= sa.CHANCE and told >= sa.GENERALISE_AT:
+                for k in both:
+                    marks[k][w] = max(marks[k].get(w, ""), "removed" if told >= sa.REMOVE_AT else "general")
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: [tuple(t) for t in r["terms"]] for r in sa.find_spans(table).collect()}
+    expected = {
+        k: sorted((marks[k][m[0].lower()], *m.span()) for m in re.finditer(word, plain[k]) if m[0].lower() in marks[k])
+        for k in set().union(*holders.values())
+    }
+    assert got == expected and sum(map(len, expected.values())) > 50
+
+
+def test_long_texts_take_time_in_proportion(spark):
+    # Made-up addresses; each stands in two texts, and so do the words around it.
+    body = " ".join(f"term{k}" if k % 10 else f"a{k}@mail.example.com" for k in range(100_000))
+    rows = [(0, body), (1, body + " again"), *[(k, f"plain text {k}") for k in range(2, 40)]]
+    began = time.monotonic()
+    clean = {r["doc_id"]: r["text"] for r in sa.sanitize_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert time.monotonic() - began < 60
+    assert clean[0].split() == ["[EMAIL]"] * 10_000 and clean[1] == clean[0] + " again" and clean[2] == rows[2][1]
+
+
 def test_classifier_learns_from_text_alone(spark):
     root = data_set("sf0.01")
     scored = jobs.quality_scores(spark, root)
