@@ -2,42 +2,47 @@
 
 Encoding and decoding need a tokenizer model, which only exists as a Python
 library, so these are the operators that run Python on executors.  They use
-Arrow-batched pandas UDFs.  The UDF bodies are self-contained (executors need
-only ``sentencepiece``, not this package) and load the model once per task.
+Arrow UDFs.  The UDF bodies are self-contained (executors need only
+``sentencepiece``, not this package) and load the model once per task.
 The model path is an argument: any SentencePiece model file works.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_LENGTH = 512
+#: Rows whose ids are Python integers at a time.  Those take ten times the room of Arrow's,
+#: so a whole batch of them would set a worker's memory.
+CODED_ROWS = 64
 
 
 def _encode_udf(model_path: str, max_length: int):
     cache: dict = {}
 
-    @F.pandas_udf("struct<input_ids:array<int>,n_tokens:int,truncated:boolean>")
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("struct<input_ids:array<int>,n_tokens:int,truncated:boolean>")
+    def encode(texts: pa.Array) -> pa.Array:
         if "sp" not in cache:
             import sentencepiece
 
             cache["sp"] = sentencepiece.SentencePieceProcessor(model_file=model_path)
         sp = cache["sp"]
-        values = texts.tolist()
-        present = [i for i, t in enumerate(values) if t is not None]
-        encoded = sp.encode([values[i] for i in present]) if present else []
-        ids = [None] * len(values)
-        for i, row in zip(present, encoded):
-            ids[i] = row
-        return pd.DataFrame(
-            {
-                "input_ids": [None if x is None else x[:max_length] for x in ids],
-                "n_tokens": pd.array([None if x is None else len(x) for x in ids], dtype="Int32"),
-                "truncated": pd.array([None if x is None else len(x) > max_length for x in ids], dtype="boolean"),
-            }
+        ids, counts = [], []
+        for at in range(0, len(texts), CODED_ROWS):
+            encoded = sp.encode(texts.slice(at, CODED_ROWS).fill_null("").to_pylist())
+            counts += map(len, encoded)
+            ids += [np.array(row[:max_length], np.int32) for row in encoded]
+        missing = texts.is_null()
+        n_tokens = pa.array(counts, pa.int32(), mask=missing.to_numpy(zero_copy_only=False))
+        offsets = np.cumsum([0, *map(len, ids)])
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.concatenate([np.zeros(0, np.int32), *ids]), mask=missing)
+        return pa.StructArray.from_arrays(
+            [lists, n_tokens, pc.greater(n_tokens, max_length)], ["input_ids", "n_tokens", "truncated"]
         )
 
     return encode

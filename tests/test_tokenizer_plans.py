@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import contextlib
 import io
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +51,24 @@ def test_tokenize_round_trip_and_counts(spark, model):
         assert decoded[i] == t
 
 
+def test_coding_a_large_batch_takes_little_more_than_its_ids(spark, model):
+    path, _ = model
+    texts = pa.array([f"row {i} " + "many short words in a long text " * 60 for i in range(2000)])
+    encode = tk._encode_udf(path, 1 << 20).func
+    encode(texts[:1])  # the model is loaded now
+
+    def peak(code, batch):
+        tracemalloc.start()
+        try:
+            return code(batch), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    encoded, used = peak(encode, texts)
+    ids = encoded.field("input_ids")
+    assert used < 4 * ids.nbytes
+
+
 def test_estimate_vs_tokenizer_flags_long_rows(spark, model):
     path, sp = model
     rows = jobs.estimate_vs_tokenizer(spark, ROOT).collect()
