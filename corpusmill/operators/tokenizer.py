@@ -10,7 +10,6 @@ The model path is an argument: any SentencePiece model file works.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -51,20 +50,20 @@ def _encode_udf(model_path: str, max_length: int):
 def _decode_udf(model_path: str):
     cache: dict = {}
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
         if "sp" not in cache:
             import sentencepiece
 
             cache["sp"] = sentencepiece.SentencePieceProcessor(model_file=model_path)
         sp = cache["sp"]
-        values = ids.tolist()
-        present = [i for i, x in enumerate(values) if x is not None]
-        decoded = sp.decode([[int(t) for t in values[i]] for i in present]) if present else []
-        out = [None] * len(values)
-        for i, text in zip(present, decoded):
-            out[i] = text
-        return pd.Series(out, dtype=object)
+        out = []
+        for at in range(0, len(ids), CODED_ROWS):
+            rows = ids.slice(at, CODED_ROWS)
+            present = rows.drop_null().to_numpy(zero_copy_only=False)
+            decoded = iter(sp.decode([x.tolist() for x in present]) if len(present) else [])
+            out += [next(decoded) if known else None for known in rows.is_valid().to_pylist()]
+        return pa.array(out, pa.string())
 
     return decode
 

@@ -54,8 +54,9 @@ def test_tokenize_round_trip_and_counts(spark, model):
 def test_coding_a_large_batch_takes_little_more_than_its_ids(spark, model):
     path, _ = model
     texts = pa.array([f"row {i} " + "many short words in a long text " * 60 for i in range(2000)])
-    encode = tk._encode_udf(path, 1 << 20).func
-    encode(texts[:1])  # the model is loaded now
+    encode, decode = tk._encode_udf(path, 1 << 20).func, tk._decode_udf(path).func
+    ids = encode(texts[:1]).field("input_ids")
+    decode(ids)  # the models are loaded now
 
     def peak(code, batch):
         tracemalloc.start()
@@ -67,6 +68,9 @@ def test_coding_a_large_batch_takes_little_more_than_its_ids(spark, model):
     encoded, used = peak(encode, texts)
     ids = encoded.field("input_ids")
     assert used < 4 * ids.nbytes
+    decoded, used = peak(decode, ids)
+    assert used < 4 * ids.nbytes
+    assert [t.strip() for t in decoded.to_pylist()] == [t.strip() for t in texts.to_pylist()]
 
 
 def test_estimate_vs_tokenizer_flags_long_rows(spark, model):
