@@ -13,7 +13,8 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from itertools import repeat
+from collections.abc import Sequence
+from itertools import accumulate, chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +34,26 @@ _INNER_SPACE = re.compile(r"(?<!\S) | (?!\S)")
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def _byte_chars() -> dict[int, int]:
+def _byte_chars() -> np.ndarray:
     """Byte-level vocabularies write printable bytes as themselves and the others, in order, from U+0100 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     others = [b for b in range(256) if b not in printable]
-    return {b: 256 + k for k, b in enumerate(others)}
+    chars = np.arange(256, dtype="<u2")
+    chars[others] = 256 + np.arange(len(others))
+    return chars
 
 
 _BYTE_CHARS = _byte_chars()
 
+
+def _written(words: list[str]) -> list[str]:
+    """The words as byte-level vocabularies write them, one character for each byte."""
+    data = np.frombuffer("".join(words).encode(), np.uint8)
+    chars = _BYTE_CHARS[data].tobytes().decode("utf-16-le")
+    ends = list(accumulate(len(w) if w.isascii() else len(w.encode()) for w in words))
+    return [chars[a:b] for a, b in zip([0, *ends], ends)]
+
+
 _MARKS = tuple(".,;:!?")
 
 SLICE_BYTES = 8 << 20
@@ -50,6 +62,11 @@ CACHE_PIECES = 500_000
 ENCODED_ROWS = 2048
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Indices of all elements of the ranges, one after another."""
+    return np.arange(int(lengths.sum())) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
 class _Table:
     """Ids of known pieces: a growing flat array with the start and length of each piece."""
 
@@ -74,6 +91,10 @@ class _Table:
         self.used += len(ids)
         return np.arange(first, first + len(pieces))
 
+    def find(self, pieces: list[str]) -> np.ndarray:
+        """Slots of the pieces, -1 for unknown ones."""
+        return np.fromiter(map(self.slots.get, pieces, repeat(-1)), np.int64, len(pieces))
+
     def common(self, most: int) -> _Table:
         """A new table of the ``most`` pieces that were asked for most often, without those asked for only once."""
         often = np.argsort(-self.uses, kind="stable")[:most]
@@ -108,7 +129,7 @@ class PieceEncoder:
         runs = ["aB", "Ab", "\u00c9\u6f22\u044f", "b" * 300]
         self.keeps_letters = words is not None and all(words.findall(r + m) == [r, *m] for r in runs for m in ["", *_MARKS])
         self.tables = {"": _Table(), " ": _Table()}
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def _normalize(self, pieces: list[str]) -> list[str]:
         if self.tokenizer.normalizer is None:
@@ -119,42 +140,42 @@ class PieceEncoder:
             return unicodedata.normalize("NFC", joined).lower().split("\0")
         return [self.tokenizer.normalizer.normalize_str(p) for p in pieces]
 
-    def _encode_word(self, word: str) -> list[int]:
-        if word.isascii() and word.isprintable():
-            written = word.replace(" ", "\u0120")
-        else:
-            written = word.encode().decode("latin-1").translate(_BYTE_CHARS)
-        return [t.id for t in self.model.tokenize(written)]
+    def _encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
+        """Ids of each word."""
+        tokenize = self.model.tokenize
+        return [tuple([t.id for t in tokenize(w)]) for w in _written(words)]
+
+    def _cut(self, piece: str) -> Sequence[str]:
+        """The words of a piece."""
+        if self.keeps_letters:
+            letters = piece[1:] if piece[:1] == " " else piece
+            if letters.isalpha():
+                return (piece,)
+            if letters[-1:] in _MARKS and letters[:-1].isalpha():
+                return piece[:-1], piece[-1]
+        return self.words.findall(piece)
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Flat ids and the number of ids of each piece."""
         if len(self.known) > CACHE_PIECES:
             self.known = {}
-        known, find, ids, ends = self.known, self.words.findall, [], []
-        for piece in self._normalize(pieces):
-            letters = piece[1:] if piece[:1] == " " else piece
-            if self.keeps_letters and letters.isalpha():
-                cut = (piece,)
-            elif self.keeps_letters and letters[-1:] in _MARKS and letters[:-1].isalpha():
-                cut = (piece[:-1], piece[-1])
-            else:
-                cut = find(piece)
-            for word in cut:
-                got = known.get(word)
-                if got is None:
-                    got = known[word] = self._encode_word(word)
-                ids += got
-            ends.append(len(ids))
-        return np.asarray(ids, np.uint32), np.diff(ends, prepend=0)
+        cuts = list(map(self._cut, self._normalize(pieces)))
+        words = list(chain.from_iterable(cuts))
+        new = [w for w in dict.fromkeys(words) if w not in self.known]
+        self.known.update(zip(new, self._encode_words(new)))
+        found = list(map(self.known.__getitem__, words))
+        ends = np.cumsum([0, *map(len, found)])[np.cumsum([0, *map(len, cuts)])]
+        return np.fromiter(chain.from_iterable(found), np.uint32, ends[-1]), np.diff(ends)
 
     def _lookup(self, words: pa.Array, lead: str) -> tuple[np.ndarray, np.ndarray]:
         """Start and length, in the table of ``lead``, of the ids of each word."""
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.tables[lead].slots) + len(distinct) > CACHE_PIECES:
-            self.tables[lead] = self.tables[lead].common(CACHE_PIECES // 2)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         table = self.tables[lead]
-        slots = np.fromiter(map(table.slots.get, distinct, repeat(-1)), np.int64, len(distinct))
+        slots = table.find(distinct)
+        if len(table.slots) + np.count_nonzero(slots < 0) > CACHE_PIECES:
+            table = self.tables[lead] = table.common(CACHE_PIECES // 2)
+            slots = table.find(distinct)
         missing = np.flatnonzero(slots < 0)
         if len(missing):
             new = [distinct[k] for k in missing.tolist()]
@@ -174,18 +195,14 @@ class PieceEncoder:
         bounds = bounds - bounds[0]
         lead = " " if self.keeps_space else ""
         starts, lengths = self._lookup(words, lead)
-        sources = [(lead, np.ones(len(words), bool))]
-        if lead != self.prefix and len(texts):
-            first = np.zeros(len(words), bool)
-            first[bounds[:-1]] = True
-            starts[first], lengths[first] = self._lookup(words.filter(pa.array(first)), "")
-            sources = [(" ", ~first), ("", first)]
+        first = bounds[:-1] if lead != self.prefix else bounds[:0]
+        if len(first):
+            own, lengths[first] = self._lookup(words.take(pa.array(first)), "")
         ends = np.cumsum(lengths)
-        out = np.empty(int(ends[-1]) if len(ends) else 0, np.uint32)
-        for name, mask in sources:
-            n = lengths[mask]
-            inner = np.arange(int(n.sum())) - np.repeat(np.cumsum(n) - n, n)
-            out[np.repeat((ends - lengths)[mask], n) + inner] = self.tables[name].ids[np.repeat(starts[mask], n) + inner]
+        out = self.tables[lead].ids.take(_ranges(starts, lengths), mode="clip")
+        if len(first):
+            n = lengths[first]
+            out[_ranges(ends[first] - n, n)] = self.tables[""].ids[_ranges(own, n)]
         return out, np.diff(np.r_[0, ends][bounds])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -12,8 +12,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
+from corpusmill.llm import encoding
 from corpusmill.llm import exact_dedup as ed
 from corpusmill.llm import graph, jobs
 from corpusmill.llm import line_dedup as ld
@@ -299,6 +301,16 @@ def test_added_tokens_in_a_text_are_single_ids(name, end):
     assert got[1] == [end]
 
 
+def test_words_that_fit_the_cache_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(encoding, "CACHE_PIECES", 100)
+    encoder = encoding.PieceEncoder(tokenizer("byte_bpe_50k.json"), regex.compile(encoding.BYTE_LEVEL_WORDS), keeps_space=True)
+    made_up = pa.array([" ".join(f"w\u00f6rd{chr(97 + i % 26)}{chr(97 + i // 26)}." for i in range(60))])
+    first, _ = encoder.encode(made_up)
+    assert first.tolist() == tokenizer("byte_bpe_50k.json").encode(made_up[0].as_py(), add_special_tokens=False).ids
+    monkeypatch.setattr(encoder, "_encode_pieces", None)  # nothing is left to encode
+    assert encoder.encode(made_up)[0].tolist() == first.tolist()
+
+
 def test_token_files_restore_all_ids(spark, docs, scratch):
     tf.write_token_files(docs, f"{scratch}/t", jobs.tokenizer_file("byte_bpe_50k.json"), segment_ids=500)
     rows = sorted(tf.read_token_files(spark, f"{scratch}/t").collect(), key=lambda r: r["start"])
