@@ -138,7 +138,10 @@ class SentencePieceEncoder(PieceEncoder):
             texts = pc.utf8_trim(pc.replace_substring_regex(texts, " {2,}", " "), " ")
         if self.cuts:
             return super().encode(texts)
-        return self._encode_pieces([self.prefix + t for t in texts.to_pylist()])
+        return self._encode_whole(texts.to_pylist())
+
+    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return self._encode_pieces([self.prefix + t for t in texts])
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
         return self.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)

@@ -311,6 +311,25 @@ def test_words_that_fit_the_cache_are_encoded_once(monkeypatch):
     assert encoder.encode(made_up)[0].tolist() == first.tolist()
 
 
+def test_marks_and_line_breaks_do_not_make_new_words(monkeypatch):
+    plain = tokenizer("byte_bpe_50k.json")
+    encoder = encoding.PieceEncoder(plain, regex.compile(encoding.BYTE_LEVEL_WORDS), keeps_space=True)
+    encoder.encode(pa.array(["The anhe thonre.\nWherer delow"]))  # made up for the test
+    monkeypatch.setattr(encoder, "_encode_pieces", None)  # every word is known by now
+    mixed = "The thonre, anhe\nWherer. delow!"
+    assert encoder.encode(pa.array([mixed]))[0].tolist() == plain.encode(mixed, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_of_odd_spaces_and_line_breaks(name):
+    ends = ["a", "B.", "\u6f22", "\u00e9,", "7", "'s", "?!", "\uffff", "\ufffe", ""]
+    gaps = ["\n", " \n", "\n ", "\n\n", "\n\n\n", " ", "  ", "\t\n", "\r\n", "\u00a0\n"]
+    mixed = [a + gap + b for a in ends for gap in gaps for b in ends]
+    ids, lengths = piece_encoder(jobs.tokenizer_file(name)).encode(pa.array(mixed))
+    got = [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])]
+    assert got == [e.ids for e in tokenizer(name).encode_batch_fast(mixed, add_special_tokens=False)]
+
+
 def test_token_files_restore_all_ids(spark, docs, scratch):
     tf.write_token_files(docs, f"{scratch}/t", jobs.tokenizer_file("byte_bpe_50k.json"), segment_ids=500)
     rows = sorted(tf.read_token_files(spark, f"{scratch}/t").collect(), key=lambda r: r["start"])
