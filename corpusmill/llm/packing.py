@@ -24,12 +24,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.llm.encoding import ENCODED_ROWS, piece_encoder
+from corpusmill.llm.encoding import piece_encoder
 from corpusmill.shipping import ship_package
 
 CAPACITY = 2048
 BATCH_SEQUENCES = 128
 END_ID = 1
+#: Rows to encode at once: few, since a worker keeps the memory that it once took.
+ENCODED_ROWS = 512
 
 SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"

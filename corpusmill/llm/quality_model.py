@@ -20,6 +20,8 @@ from corpusmill.session import checkpointed
 from corpusmill.shipping import ship_package
 
 MAX_LABELLED = 50_000
+#: Bytes of text to work on at once; the statistics take some 40 times as much memory.
+SLICE_BYTES = 1 << 20
 CLASSES = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789", " \t\r\v\f", "\n", ".,;:?'\"()-", "!", "#*$%&|<>")
 STATISTICS = (
     "log_bytes", "capitals", "lower", "digits", "blanks", "newlines", "punctuation", "exclamation", "symbols", "other",
@@ -71,14 +73,19 @@ def text_statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.stack(columns, axis=1).astype(np.float32)
 
 
+def sliced_statistics(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """(first row, statistics) of consecutive rows, a slice of text at a time."""
+    for first, data, offsets in text_slices(texts, SLICE_BYTES):
+        yield first, text_statistics(data, offsets)
+
+
 def document_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``statistics`` (array of float) of every row of ``docs``; null text counts as empty."""
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_slices(batch["text"]):
-                table = text_statistics(data, offsets)
+            for first, table in sliced_statistics(batch["text"]):
                 bounds = np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]
                 values = pa.ListArray.from_arrays(bounds, pa.array(table.ravel()))
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(table)), values], ["doc_id", "statistics"])

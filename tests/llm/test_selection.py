@@ -1,18 +1,21 @@
-"""Vector search, fill-in-the-middle and target sampling against brute-force versions."""
+"""Quality statistics, vector search, fill-in-the-middle and target sampling against brute-force versions."""
 
 from __future__ import annotations
 
 import hashlib
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpusmill.llm import fill_in_middle as fm
+from corpusmill.llm import quality_model as qm
 from corpusmill.llm import target_sampling as ts
 from corpusmill.llm import vector_search as vs
 
@@ -175,3 +178,15 @@ def test_columnwise_checksums_equal_the_library_s():
     data = np.frombuffer(b"".join(words), np.uint8)
     got = ts.word_buckets(data, np.r_[0, ends[:-1]], ends, 1 << 32)
     assert got.tolist() == [zlib.crc32(w) for w in words]
+
+
+def test_statistics_of_a_large_batch_take_little_memory():
+    made_up = pa.array(["Some words, and\na line more. " * 100] * 2500)
+    for _ in qm.sliced_statistics(made_up.slice(0, 1)):  # fills the tables that all slices share
+        pass
+    tracemalloc.start()
+    rows = sum(len(table) for _, table in qm.sliced_statistics(made_up))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == len(made_up)
+    assert peak < 100 << 20
