@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -282,6 +283,38 @@ def test_passages_meet_however_far_into_a_text_they_stand():
     assert (near == late).all()
 
 
+def test_anchor_hashes_spread_evenly():
+    """Otherwise the table of shared anchors fills up at one end, and runs that no other document holds are sent."""
+    data = np.random.default_rng(6).integers(97, 123, 1 << 18, np.uint8)
+    anchors, _, _ = sd.suffix_runs(data, np.array([0, len(data)]))
+    share = np.bincount((anchors >> np.uint64(61)).astype(int), minlength=8) / len(anchors)
+    assert share.min() > 0.1 and share.max() < 0.15
+
+
+def test_one_large_part_takes_little_memory():
+    def repeats(n: int) -> list[pa.RecordBatch]:
+        """The second half of the runs equals the first, in other documents."""
+        half = np.random.default_rng(7).integers(97, 123, n // 2 * 67, np.uint8)
+        head = sd._planes(np.arange(n), 8), sd._planes(np.zeros(n, int), 4), sd._planes(np.full(n, 18), 4)
+        raw = b"".join((*head, half.tobytes(), half.tobytes()))
+        block = pa.compress(raw, codec="zstd", asbytes=True)
+        del half, head
+        tracemalloc.reset_peak()
+        return list(sd._repeats([(n, len(raw), block)], 50, False))
+
+    tracemalloc.start()
+    try:
+        repeats(100)  # fills the tables that all calls share
+        before = tracemalloc.get_traced_memory()[0]
+        (found,) = repeats(200_000)
+        peak = tracemalloc.get_traced_memory()[1] - before
+    finally:
+        tracemalloc.stop()
+    assert found["doc_id"].to_pylist() == list(range(100_000, 200_000))
+    assert set(found["end"].to_pylist()) == {67}
+    assert peak < 20 * 200_000 * 67, peak
+
+
 def crc(ids: list[int]) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
